@@ -20,14 +20,22 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def json_object(text: Column) -> Column:
-    """Parse ``text`` as one JSON object; null when it is anything else.
+def json_document(text: Column) -> Column:
+    """``text`` parsed as the only element of a JSON array, or null if invalid.
 
     ``try_parse_json`` rejects repeated member names but stops reading after
     the first value, so the text is wrapped in ``[...]``: trailing content then
     becomes a second element or a syntax error.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def json_object(text: Column, document: Column | None = None) -> Column:
+    """Parse ``text`` as one JSON object; null when it is anything else.
+
+    ``document`` is ``json_document(text)`` when already computed.
+    """
+    wrapped = json_document(text) if document is None else document
     single = F.variant_get(wrapped, "$[1]", "variant").isNull()
     is_object = text.rlike(r"^[ \t\n\r]*\{")
     return F.when(wrapped.isNotNull() & single & is_object,

@@ -124,7 +124,7 @@ def enrich_interactions(spark: SparkSession, base: str) -> DataFrame:
 
 def enrich_as_of(spark: SparkSession, base: str) -> DataFrame:
     """Events joined to the metadata version in force at their event time."""
-    return meta.enrich_as_of(inp.events(spark, base), content_versions(spark, base))
+    return meta.enrich_as_of(inp.events(spark, base, materialize=True), content_versions(spark, base))
 
 
 def category_affinity(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +139,7 @@ def category_affinity_as_of(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_values(spark: SparkSession, base: str) -> DataFrame:
     """All four features in long format with typed windows (batch definition)."""
-    events = inp.events(spark, base)
+    events = inp.events(spark, base, materialize=True)
     return feat.feature_values(events, meta.enrich(events, content_latest_published(spark, base)))
 
 
@@ -251,8 +251,8 @@ def watermark_lag(spark: SparkSession, base: str) -> DataFrame:
 
 def watermark_lag_history(spark: SparkSession, base: str) -> DataFrame:
     """Watermark lag at every poll, from the events arrived by then."""
-    return mon.watermark_lag_history(mon.polls(inp.operator_metrics(spark, base)),
-                                     inp.interaction_records(spark, base))
+    records = inp.materialized(mon.event_millis(inp.interaction_records(spark, base)))
+    return mon.watermark_lag_history(mon.polls(inp.operator_metrics(spark, base)), records)
 
 
 def feature_freshness(spark: SparkSession, base: str, now: str | Column | None = None) -> DataFrame:
@@ -291,7 +291,7 @@ def health_monitor(spark: SparkSession, base: str, now: str | Column | None = No
 
 def late_events(spark: SparkSession, base: str) -> DataFrame:
     """Every decoded event classified as on time, behind the watermark, or dropped."""
-    return late_ops.late_events(inp.events(spark, base))
+    return late_ops.late_events(inp.events(spark, base, materialize=True))
 
 
 def late_drop_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -300,7 +300,7 @@ def late_drop_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _kept_and_full(spark: SparkSession, base: str) -> DataFrame:
-    return late_ops.kept_and_full(inp.events(spark, base), content_upsert_snapshot(spark, base))
+    return late_ops.kept_and_full(inp.events(spark, base, materialize=True), content_upsert_snapshot(spark, base))
 
 
 def features_after_late_drops(spark: SparkSession, base: str) -> DataFrame:
@@ -319,8 +319,9 @@ def late_drop_skew(spark: SparkSession, base: str) -> DataFrame:
 def audit_batch_side(spark: SparkSession, base: str) -> DataFrame:
     """Batch features as the audit compares them: sliding windows starting at or
     after the first event's five-minute boundary only."""
-    values = feature_values(spark, base)
-    lo = logstats.event_time_bounds(inp.events(spark, base, distinct=False)).select("lo").scalar()
+    events = inp.events(spark, base, materialize=True)
+    values = feat.feature_values(events, meta.enrich(events, content_latest_published(spark, base)))
+    lo = logstats.event_time_bounds(events).select("lo").scalar()
     keep = (F.col("feature_name") != feat.ENGAGEMENT_RATE) | (F.col("window.start") >= lo)
     return values.where(keep).select(
         "entity_id", "feature_name", window_label(F.col("window.end")).alias("computed_at"), "feature_value")

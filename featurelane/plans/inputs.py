@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelane.session import checkpoint_root
 from featurelane.sources import decode
 from featurelane.sources.logs import (read_log, read_lookup_requests, read_operator_metrics,
                                       table_path)
@@ -20,14 +21,26 @@ def log(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_log(spark, table_path(base, name))
 
 
-def events(spark: SparkSession, base: str, distinct: bool = True) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where several branches of one plan read the same decoded rows: the
+    JSON is parsed once, and the lineage a lost executor would replay stops
+    at the written files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def events(spark: SparkSession, base: str, distinct: bool = True, materialize: bool = False) -> DataFrame:
     """Decoded interaction events."""
-    return decode.decode_interactions(log(spark, base, INTERACTION_LOG), distinct=distinct)
+    ev = decode.decode_interactions(log(spark, base, INTERACTION_LOG), distinct=distinct)
+    return materialized(ev) if materialize else ev
 
 
 def interaction_records(spark: SparkSession, base: str) -> DataFrame:
     """Every interaction-log row decoded, with the reason it fails (if any)."""
-    return decode.interaction_records(log(spark, base, INTERACTION_LOG))
+    return decode.interaction_records(log(spark, base, INTERACTION_LOG)).drop("value")
 
 
 def changelog(spark: SparkSession, base: str, distinct: bool = True) -> DataFrame:

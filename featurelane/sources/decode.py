@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelane.functions.json import json_object, member_int32, member_string, utf8_text
+from featurelane.functions.json import json_document, json_object, member_int32, member_string, utf8_text
 from featurelane.functions.time import parse_instant
 from featurelane.sources.logs import RECORD_ID
 
@@ -24,9 +24,25 @@ FEATURE_LOG_COLUMNS = ["partition", "offset", "received_at", "entity_id", "featu
 
 
 def _with_object(log: DataFrame) -> DataFrame:
-    """Attach the payload text and its parsed JSON object, computed once per row."""
+    """Attach the payload text and its parsed JSON object, computed once per row.
+
+    Each step is its own projection; the optimizer keeps them apart because
+    parsing is costly and later steps read its result several times.
+    """
     text = utf8_text(F.col("value"))
-    return log.select("*", text.alias("_text")).select("*", json_object(F.col("_text")).alias("_obj"))
+    with_text = log.select("*", text.alias("_text"))
+    with_parse = with_text.select("*", json_document(F.col("_text")).alias("_doc"))
+    return with_parse.select("*", json_object(F.col("_text"), F.col("_doc")).alias("_obj")).drop("_doc")
+
+
+def keep_rows(records: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows of ``records`` meeting ``condition``, with ``columns``.
+
+    Written as a generator of zero or one row rather than a filter: a filter
+    on a decoded column would be pushed below the projections into the scan,
+    where the whole decoding would be inlined and evaluated again.
+    """
+    return records.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
 # ---------------------------------------------------------------- interactions
@@ -63,15 +79,14 @@ def decode_interactions(log: DataFrame, distinct: bool = True) -> DataFrame:
     With ``distinct=False`` landed copies stay in; aggregations that are
     indifferent to copies use that form and save a shuffle.
     """
-    events = interaction_records(log).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    events = keep_rows(interaction_records(log), F.col("reason").isNull(), EVENT_COLUMNS)
     return events.dropDuplicates(RECORD_ID) if distinct else events
 
 
 def rejected_interactions(log: DataFrame) -> DataFrame:
     """The distinct records that do not decode, with their first failing reason."""
-    return (interaction_records(log).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "log_time", "reason", "value")
-            .dropDuplicates(RECORD_ID))
+    return keep_rows(interaction_records(log), F.col("reason").isNotNull(),
+                     ["partition", "offset", "log_time", "reason", "value"]).dropDuplicates(RECORD_ID)
 
 
 # ---------------------------------------------------------------- content changelog
@@ -123,12 +138,11 @@ def feature_log_records(log: DataFrame) -> DataFrame:
 
 def decode_feature_log(log: DataFrame, distinct: bool = True) -> DataFrame:
     """Feature records a reader may use, with their receipt time."""
-    records = feature_log_records(log).where(F.col("reason").isNull()).select(*FEATURE_LOG_COLUMNS)
+    records = keep_rows(feature_log_records(log), F.col("reason").isNull(), FEATURE_LOG_COLUMNS)
     return records.dropDuplicates(RECORD_ID) if distinct else records
 
 
 def rejected_feature_records(log: DataFrame) -> DataFrame:
     """The distinct feature-log records readers must skip, with the first reason."""
-    return (feature_log_records(log).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "received_at", "reason", "value")
-            .dropDuplicates(RECORD_ID))
+    return keep_rows(feature_log_records(log), F.col("reason").isNotNull(),
+                     ["partition", "offset", "received_at", "reason", "value"]).dropDuplicates(RECORD_ID)

@@ -43,9 +43,22 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    Decoding JSON is the costly step; a log landed as one large file would
+    otherwise decode in a single task. A log landed as many files already
+    has enough splits and is left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed log with its fixed envelope schema."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LOG_SCHEMA).parquet(path))
 
 
 def read_operator_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -58,11 +71,14 @@ def read_lookup_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOOKUP_REQUESTS_SCHEMA).parquet(path)
 
 
-def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+               spread_to: int | None = None) -> DataFrame:
     """Follow a landed log as a stream of new files, from the first file.
 
     ``path`` may be a folder of Parquet files or a single Parquet file; a file
-    is followed through its folder with a file-name filter.
+    is followed through its folder with a file-name filter. ``spread_to``
+    round-robins each micro-batch over that many tasks before decoding, for
+    landings whose files are few and large.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
@@ -70,7 +86,8 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     folder, name = _split_file(path)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def _split_file(path: str) -> tuple[str, str | None]:

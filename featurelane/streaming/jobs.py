@@ -46,19 +46,21 @@ def _present(c: str):
 # ---------------------------------------------------------------- sources
 
 
-def record_stream(spark: SparkSession, interactions: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def record_stream(spark: SparkSession, interactions: str, max_files_per_trigger: int | None = None,
+                 spread_to: int | None = None) -> DataFrame:
     """Distinct interaction records, decoded, with their rejection reason.
 
     Landed copies of a (partition, offset) are removed by streaming
     deduplication; its state holds one small key per record.
     """
-    raw = stream_log(spark, interactions, max_files_per_trigger)
+    raw = stream_log(spark, interactions, max_files_per_trigger, spread_to)
     return decode.interaction_records(raw).dropDuplicates(RECORD_ID)
 
 
-def event_stream(spark: SparkSession, interactions: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def event_stream(spark: SparkSession, interactions: str, max_files_per_trigger: int | None = None,
+                 spread_to: int | None = None) -> DataFrame:
     """Decoded events, one per distinct record, as a stream."""
-    return record_stream(spark, interactions, max_files_per_trigger).where(
+    return record_stream(spark, interactions, max_files_per_trigger, spread_to).where(
         F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
@@ -125,13 +127,13 @@ def start_feature_job(spark: SparkSession, interactions: str, feature_log: str,
                       snapshot_table: str, available_now: bool = True,
                       max_files_per_trigger: int | None = None, user_features: bool = True,
                       engagement: bool = True, affinity: bool = True,
-                      delay: str = WATERMARK_DELAY) -> StreamingQuery:
+                      delay: str = WATERMARK_DELAY, spread_to: int | None = None) -> StreamingQuery:
     """Start the streaming feature job writing keyed records to ``feature_log``.
 
     ``snapshot_table`` is the content snapshot kept by ``start_content_snapshot``.
     Records are log messages: key ``entity:feature`` and a JSON value.
     """
-    partials = windowed_partials(event_stream(spark, interactions, max_files_per_trigger),
+    partials = windowed_partials(event_stream(spark, interactions, max_files_per_trigger, spread_to),
                                  user_features, engagement, affinity, delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -163,9 +165,10 @@ def read_feature_records(spark: SparkSession, feature_log: str) -> DataFrame:
 
 def start_decode_job(spark: SparkSession, interactions: str, events_table: str, quarantine_table: str,
                      checkpoint: str, available_now: bool = True,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None,
+                 spread_to: int | None = None) -> StreamingQuery:
     """Decode the interaction log as a stream into an events table and a quarantine."""
-    records = record_stream(spark, interactions, max_files_per_trigger)
+    records = record_stream(spark, interactions, max_files_per_trigger, spread_to)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -191,34 +194,38 @@ def _table_writer(table: str, finish: Callable[[DataFrame], DataFrame] | None =
 
 
 def start_content_snapshot(spark: SparkSession, changelog: str, table: str, checkpoint: str,
-                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           available_now: bool = True, max_files_per_trigger: int | None = None,
+                 spread_to: int | None = None) -> StreamingQuery:
     """Keep the current content metadata (log order, upserts and deletes) in ``table``."""
-    cl = decode.decode_changelog(stream_log(spark, changelog, max_files_per_trigger), distinct=False)
+    cl = decode.decode_changelog(stream_log(spark, changelog, max_files_per_trigger, spread_to), distinct=False)
     snapshot = meta.upsert_snapshot(cl)
     return _start(snapshot.writeStream.outputMode("complete").foreachBatch(_table_writer(table)),
                   checkpoint, available_now)
 
 
 def start_serving_job(spark: SparkSession, feature_log: str, table: str, checkpoint: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                 spread_to: int | None = None) -> StreamingQuery:
     """Keep the latest value per (entity, feature) of the feature log in ``table``."""
-    records = decode.decode_feature_log(stream_log(spark, feature_log, max_files_per_trigger), distinct=False)
+    records = decode.decode_feature_log(stream_log(spark, feature_log, max_files_per_trigger, spread_to), distinct=False)
     return _start(store.latest_state(records).writeStream.outputMode("complete").foreachBatch(
         _table_writer(table)), checkpoint, available_now)
 
 
 def start_window_dedupe(spark: SparkSession, feature_log: str, table: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        available_now: bool = True, max_files_per_trigger: int | None = None,
+                 spread_to: int | None = None) -> StreamingQuery:
     """Keep one record per (entity, feature, window label), last arrival winning."""
-    records = decode.decode_feature_log(stream_log(spark, feature_log, max_files_per_trigger), distinct=False)
+    records = decode.decode_feature_log(stream_log(spark, feature_log, max_files_per_trigger, spread_to), distinct=False)
     return _start(store.last_write_per_window(records).writeStream.outputMode("complete").foreachBatch(
         _table_writer(table)), checkpoint, available_now)
 
 
 def start_latest_event_time(spark: SparkSession, interactions: str, table: str, checkpoint: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                 spread_to: int | None = None) -> StreamingQuery:
     """Keep the running maximum whole-second event time (epoch ms) in ``table``."""
-    records = decode.interaction_records(stream_log(spark, interactions, max_files_per_trigger))
+    records = decode.interaction_records(stream_log(spark, interactions, max_files_per_trigger, spread_to))
     latest = mon.event_millis(records).agg(F.max("event_ms").alias("latest_event_ts"))
     def finish(b: DataFrame) -> DataFrame:
         return b.select(F.coalesce("latest_event_ts", F.lit(0).cast("long")).alias("latest_event_ts"))
