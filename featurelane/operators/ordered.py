@@ -40,10 +40,13 @@ def prior_maximum(df: DataFrame, time_col: str, tie_cols: list[str], value_col:
     n = buckets or default_buckets(df)
     key = F.unix_micros(F.col(time_col)).cast("double")
     keyed = df.withColumn("_order_key", key)
-    cuts = keyed.approxQuantile("_order_key", [i / n for i in range(1, n)], relative_error)
-    splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_order_key", outputCol="_bucket",
-                          handleInvalid="keep").transform(keyed)
+    cuts = keyed.approxQuantile("_order_key", [i / n for i in range(1, n)], relative_error) if n > 1 else []
+    inner = sorted({c for c in cuts if c is not None})
+    if inner:
+        bucketed = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="_order_key",
+                              outputCol="_bucket", handleInvalid="keep").transform(keyed)
+    else:
+        bucketed = keyed.withColumn("_bucket", F.lit(0.0))
 
     per_bucket = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))
     earlier = per_bucket.select(
