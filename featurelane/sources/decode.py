@@ -35,14 +35,21 @@ def _with_object(log: DataFrame) -> DataFrame:
     return with_parse.select("*", json_object(F.col("_text"), F.col("_doc")).alias("_obj")).drop("_doc")
 
 
-def keep_rows(records: DataFrame, condition, columns: list[str]) -> DataFrame:
-    """Rows of ``records`` meeting ``condition``, with ``columns``.
-
-    Written as a generator of zero or one row rather than a filter: a filter
-    on a decoded column would be pushed below the projections into the scan,
-    where the whole decoding would be inlined and evaluated again.
+def decoded(df: DataFrame) -> DataFrame:
+    """Seal decoded rows behind a generator of one row each.
+
+    The optimizer pushes a filter on a derived column below the projections
+    that derive it, down to the scan, inlining the whole JSON decoding into
+    the filter and evaluating it twice (and in the scan's few tasks rather
+    than after spreading). A filter cannot pass a generator's output, so
+    every decoder ends here and later filters stay above the decoding.
     """
-    return records.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def keep_rows(records: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows of decoded ``records`` meeting ``condition``, with ``columns``."""
+    return records.where(condition).select(*columns)
 
 
 # ---------------------------------------------------------------- interactions
@@ -57,7 +64,7 @@ def interaction_records(log: DataFrame) -> DataFrame:
     """
     parsed = _with_object(log)
     obj = F.col("_obj")
-    decoded = parsed.select(
+    decoded_rows = parsed.select(
         "partition", "offset", F.col("timestamp").alias("log_time"), "value",
         F.col("_text").isNull().alias("_bad_utf8"), obj.isNull().alias("_bad_json"),
         member_string(obj, "user_id").alias("user_id"),
@@ -70,7 +77,7 @@ def interaction_records(log: DataFrame) -> DataFrame:
               .when(F.col("_bad_utf8"), F.lit("bad_utf8"))
               .when(F.col("_bad_json"), F.lit("bad_json"))
               .when(F.col("row_time").isNull(), F.lit("bad_timestamp")))
-    return decoded.withColumn("reason", reason).drop("_bad_utf8", "_bad_json")
+    return decoded(decoded_rows.withColumn("reason", reason).drop("_bad_utf8", "_bad_json"))
 
 
 def decode_interactions(log: DataFrame, distinct: bool = True) -> DataFrame:
@@ -99,7 +106,7 @@ def decode_changelog(log: DataFrame, distinct: bool = True) -> DataFrame:
     """
     parsed = _with_object(log)
     obj = F.col("_obj")
-    decoded = parsed.select(
+    rows = parsed.select(
         "partition", "offset", F.col("timestamp").alias("log_time"),
         F.col("key").cast("string").alias("content_key"),
         F.col("value").isNull().alias("is_delete"),
@@ -109,7 +116,8 @@ def decode_changelog(log: DataFrame, distinct: bool = True) -> DataFrame:
         member_string(obj, "creator_id").alias("creator_id"),
         member_string(obj, "publish_timestamp").alias("publish_timestamp"),
     )
-    return decoded.dropDuplicates(RECORD_ID) if distinct else decoded
+    sealed = decoded(rows)
+    return sealed.dropDuplicates(RECORD_ID) if distinct else sealed
 
 
 # ---------------------------------------------------------------- feature log
@@ -122,7 +130,7 @@ def feature_log_records(log: DataFrame) -> DataFrame:
     """
     parsed = _with_object(log)
     obj = F.col("_obj")
-    decoded = parsed.select(
+    rows = parsed.select(
         "partition", "offset", F.col("timestamp").alias("received_at"), "value",
         obj.isNull().alias("_bad_json"),
         member_string(obj, "entity_id").alias("entity_id"),
@@ -133,7 +141,7 @@ def feature_log_records(log: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_bad_json"), F.lit("bad_json"))
               .when(F.coalesce(F.col("entity_id"), F.lit("")) == "", F.lit("no_entity"))
               .when(F.coalesce(F.col("feature_name"), F.lit("")) == "", F.lit("no_feature")))
-    return decoded.withColumn("reason", reason).drop("_bad_json")
+    return decoded(rows.withColumn("reason", reason).drop("_bad_json"))
 
 
 def decode_feature_log(log: DataFrame, distinct: bool = True) -> DataFrame:
