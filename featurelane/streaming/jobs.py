@@ -1,7 +1,11 @@
 """Streaming jobs: decoding, windowed features, content snapshot, serving tables.
 
-Feature job. One query carries the three windowed aggregations under a single
-30-second event-time watermark on ``row_time`` (none on metadata):
+Feature pipeline. A record stage decodes the interaction log once, removes
+landed copies and appends every decoded record (rejected ones with their raw
+bytes and reason) to an exactly-once Parquet sink. The feature stage follows
+that compact table as a stream; one query carries the three windowed
+aggregations under a single 30-second event-time watermark on ``row_time``
+(none on metadata):
 
 * user features per user and hour,
 * engagement per content and sliding window,
@@ -64,6 +68,38 @@ def event_stream(spark: SparkSession, interactions: str, max_files_per_trigger:
         F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
+RECORD_SCHEMA = ("partition int, offset bigint, log_time timestamp, value binary, user_id string, "
+                 "content_id string, event_type string, dwell_time_ms int, event_time string, "
+                 "row_time timestamp, reason string")
+
+
+def start_record_stage(spark: SparkSession, interactions: str, records_table: str, checkpoint: str,
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       spread_to: int | None = None) -> StreamingQuery:
+    """Decode the interaction log once into a table of distinct decoded records.
+
+    The Parquet sink commits each micro-batch atomically in its metadata log,
+    so downstream streams read every record exactly once. Payload bytes are
+    kept only for rejected records.
+    """
+    records = record_stream(spark, interactions, max_files_per_trigger, spread_to)
+    compact = records.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    writer = (compact.select(*[c.split(" ")[0] for c in RECORD_SCHEMA.split(", ")])
+              .writeStream.format("parquet").outputMode("append").option("path", records_table))
+    return _start(writer, checkpoint, available_now)
+
+
+def decoded_event_stream(spark: SparkSession, records_table: str) -> DataFrame:
+    """Usable events of a decoded-record table, followed as a stream.
+
+    Each trigger takes every committed micro-batch of the record stage whole:
+    splitting one by files would reorder events that arrived together and
+    drop some as late that were not. Merging batches only counts more events.
+    """
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    return reader.parquet(records_table).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+
+
 # ---------------------------------------------------------------- features
 
 _PARTIAL = ["entity_id", "window", "feature_name", "feature_value", "content_id", "n"]
@@ -123,17 +159,17 @@ SNAPSHOT_SCHEMA = ("content_id string, category string, creator_id string, publi
                    "log_time timestamp, offset bigint")
 
 
-def start_feature_job(spark: SparkSession, interactions: str, feature_log: str, checkpoint: str,
-                      snapshot_table: str, available_now: bool = True,
-                      max_files_per_trigger: int | None = None, user_features: bool = True,
+def start_feature_job(spark: SparkSession, records_table: str, feature_log: str, checkpoint: str,
+                      snapshot_table: str, available_now: bool = True, user_features: bool = True,
                       engagement: bool = True, affinity: bool = True,
-                      delay: str = WATERMARK_DELAY, spread_to: int | None = None) -> StreamingQuery:
-    """Start the streaming feature job writing keyed records to ``feature_log``.
+                      delay: str = WATERMARK_DELAY) -> StreamingQuery:
+    """Start the feature stage writing keyed records to ``feature_log``.
 
-    ``snapshot_table`` is the content snapshot kept by ``start_content_snapshot``.
-    Records are log messages: key ``entity:feature`` and a JSON value.
+    ``records_table`` is kept by ``start_record_stage`` and ``snapshot_table``
+    by ``start_content_snapshot``. Records are log messages: key
+    ``entity:feature`` and a JSON value.
     """
-    partials = windowed_partials(event_stream(spark, interactions, max_files_per_trigger, spread_to),
+    partials = windowed_partials(decoded_event_stream(spark, records_table),
                                  user_features, engagement, affinity, delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -151,6 +187,35 @@ def start_feature_job(spark: SparkSession, interactions: str, feature_log: str,
                   checkpoint, available_now)
 
 
+def start_feature_pipeline(spark: SparkSession, interactions: str, changelog: str, feature_log: str,
+                           work: str, available_now: bool = True, max_files_per_trigger: int | None = None,
+                           spread_to: int | None = None, **features) -> list[StreamingQuery]:
+    """The whole streaming feature job: content snapshot, record stage, feature stage.
+
+    Tables and checkpoints live under ``work``. With ``available_now`` the
+    stages run one after another over everything present and stop; otherwise
+    all three run continuously.
+    """
+    snapshot, records = f"{work}/content_snapshot", f"{work}/decoded_records"
+    starts = []
+    if features.get("affinity", True):
+        starts.append(lambda: start_content_snapshot(spark, changelog, snapshot, f"{work}/checkpoints/snapshot",
+                                                     available_now, None, spread_to))
+    starts.append(lambda: start_record_stage(spark, interactions, records, f"{work}/checkpoints/records",
+                                             available_now, max_files_per_trigger, spread_to))
+    starts.append(lambda: start_feature_job(spark, records, feature_log, f"{work}/checkpoints/features", snapshot,
+                                            available_now, **features))
+    queries = []
+    for start in starts:
+        query = start()
+        queries.append(query)
+        if available_now:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise RuntimeError(str(query.exception()))
+    return queries
+
+
 def read_feature_records(spark: SparkSession, feature_log: str) -> DataFrame:
     """Records written by the feature job: key text and the decoded JSON members."""
     schema = "entity_id string, feature_name string, feature_value string, computed_at string"

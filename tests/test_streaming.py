@@ -24,9 +24,14 @@ def stage_golden(folder: str, files: list[int]) -> None:
 
 
 def run_features(spark, folder, work, snapshot):
-    q = jobs.start_feature_job(spark, folder, f"{work}/log", f"{work}/ck", snapshot, max_files_per_trigger=1)
-    q.awaitTermination()
-    assert q.exception() is None
+    """Run the record stage and the feature stage over what has landed, then stop."""
+    for q in [jobs.start_record_stage(spark, folder, f"{work}/records", f"{work}/ck_records",
+                                      max_files_per_trigger=1),
+              None]:
+        if q is None:
+            q = jobs.start_feature_job(spark, f"{work}/records", f"{work}/log", f"{work}/ck", snapshot)
+        q.awaitTermination()
+        assert q.exception() is None
     return {(r.entity_id, r.feature_name, r.computed_at): r.feature_value
             for r in jobs.read_feature_records(spark, f"{work}/log").collect()}
 
@@ -52,8 +57,10 @@ MAY_DROP = {
 def test_micro_batches_differ_only_in_windows_closed_before_arrival(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     os.makedirs(f"{work}/in")
-    stage_golden(f"{work}/in", [0, 1, 2, 3, 4])
-    got = run_features(spark, f"{work}/in", work, snapshot_table(spark, work))
+    snapshot = snapshot_table(spark, work)
+    for f in range(5):                     # each file lands, then the pipeline catches up
+        stage_golden(f"{work}/in", [f])
+        got = run_features(spark, f"{work}/in", work, snapshot)
     assert set(got) == set(GOLDEN_FEATURES)
     for key, expected in GOLDEN_FEATURES.items():
         if key in MAY_DROP:
