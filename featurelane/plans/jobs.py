@@ -38,9 +38,8 @@ def decode_once(spark: SparkSession, interactions: str, work: str) -> tuple[Data
     Payload bytes are kept only for rejected rows, so the table stays compact.
     """
     records = decode.interaction_records(read_log(spark, interactions))
-    compact = records.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     path = f"{work}/decoded_interactions"
-    compact.write.mode("overwrite").parquet(path)
+    records.write.mode("overwrite").parquet(path)
     decoded = spark.read.parquet(path)
     events = decoded.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates(RECORD_ID)
     rejected = (decoded.where(F.col("reason").isNotNull())

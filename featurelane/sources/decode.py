@@ -60,7 +60,8 @@ def interaction_records(log: DataFrame) -> DataFrame:
     Reasons, in order: ``null_value``, ``bad_utf8``, ``bad_json`` (not exactly
     one JSON object, or a repeated member name) and ``bad_timestamp`` (the
     ``timestamp`` member is missing, not a string, not ``YYYY-MM-DDTHH:MM:SS
-    [.fraction]Z`` or not a real instant).
+    [.fraction]Z`` or not a real instant). The raw ``value`` is kept for
+    failing records only.
     """
     parsed = _with_object(log)
     obj = F.col("_obj")
@@ -77,7 +78,8 @@ def interaction_records(log: DataFrame) -> DataFrame:
               .when(F.col("_bad_utf8"), F.lit("bad_utf8"))
               .when(F.col("_bad_json"), F.lit("bad_json"))
               .when(F.col("row_time").isNull(), F.lit("bad_timestamp")))
-    return decoded(decoded_rows.withColumn("reason", reason).drop("_bad_utf8", "_bad_json"))
+    with_reason = decoded_rows.withColumn("reason", reason).drop("_bad_utf8", "_bad_json")
+    return decoded(with_reason.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
 
 
 def decode_interactions(log: DataFrame, distinct: bool = True) -> DataFrame:
@@ -141,7 +143,8 @@ def feature_log_records(log: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_bad_json"), F.lit("bad_json"))
               .when(F.coalesce(F.col("entity_id"), F.lit("")) == "", F.lit("no_entity"))
               .when(F.coalesce(F.col("feature_name"), F.lit("")) == "", F.lit("no_feature")))
-    return decoded(rows.withColumn("reason", reason).drop("_bad_json"))
+    with_reason = rows.withColumn("reason", reason).drop("_bad_json")
+    return decoded(with_reason.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
 
 
 def decode_feature_log(log: DataFrame, distinct: bool = True) -> DataFrame:

@@ -83,8 +83,7 @@ def start_record_stage(spark: SparkSession, interactions: str, records_table: st
     kept only for rejected records.
     """
     records = record_stream(spark, interactions, max_files_per_trigger, spread_to)
-    compact = records.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    writer = (compact.select(*[c.split(" ")[0] for c in RECORD_SCHEMA.split(", ")])
+    writer = (records.select(*[c.split(" ")[0] for c in RECORD_SCHEMA.split(", ")])
               .writeStream.format("parquet").outputMode("append").option("path", records_table))
     return _start(writer, checkpoint, available_now)
 
