@@ -1,4 +1,4 @@
-"""Batch jobs with entry points taking input and output locations.
+"""Jobs with entry points taking input, output and checkpoint locations.
 
 * ``run_backfill``   -- recompute all four features over the full history and
   write them as a feature table (replacing the previous run), with a
@@ -128,13 +128,45 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--changelog", required=True)
     a.add_argument("--feature-log", required=True)
     a.add_argument("--output", required=True)
+    f = sub.add_parser("stream-features", help="run the streaming feature job")
+    f.add_argument("--interactions", required=True)
+    f.add_argument("--changelog", required=True)
+    f.add_argument("--feature-log", required=True)
+    f.add_argument("--work", required=True, help="folder for the snapshot, decoded records and checkpoints")
+    f.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    s = sub.add_parser("serve", help="keep the latest feature values in a serving table")
+    s.add_argument("--feature-log", required=True)
+    s.add_argument("--table", required=True)
+    s.add_argument("--checkpoint", required=True)
+    s.add_argument("--once", action="store_true")
+    d = sub.add_parser("stream-decode", help="decode the interaction log into events and a quarantine")
+    d.add_argument("--interactions", required=True)
+    d.add_argument("--events", required=True)
+    d.add_argument("--quarantine", required=True)
+    d.add_argument("--checkpoint", required=True)
+    d.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "backfill":
         run_backfill(spark, args.interactions, args.changelog, args.output, args.quarantine)
-    else:
+    elif args.job == "audit":
         _, summary = run_skew_audit(spark, args.interactions, args.changelog, args.feature_log, args.output)
         summary.show(truncate=False)
+    else:
+        from featurelane.streaming import jobs as stream_jobs
+        if args.job == "stream-features":
+            stream_jobs.start_feature_pipeline(spark, args.interactions, args.changelog, args.feature_log,
+                                               args.work, available_now=args.once)
+        elif args.job == "serve":
+            stream_jobs.start_serving_job(spark, args.feature_log, args.table, args.checkpoint,
+                                          available_now=args.once)
+        else:
+            stream_jobs.start_decode_job(spark, args.interactions, args.events, args.quarantine,
+                                         args.checkpoint, available_now=args.once)
+        spark.streams.awaitAnyTermination()
+        while spark.streams.active:
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
     return 0
 
 

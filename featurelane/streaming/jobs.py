@@ -16,7 +16,9 @@ micro-batch the closed (user, content, hour) counts are joined to the current
 content snapshot, which a second stream keeps from the changelog, and summed
 by category; metadata updates and deletes therefore apply to windows closing
 after them. Each micro-batch is written to its own ``batch_id=N`` folder with
-overwrite, so a batch replayed after a failure replaces its own output.
+overwrite, so a batch replayed after a failure replaces its own output; a
+stream already reading the log may see such a batch twice, as from any
+at-least-once log, and the readers' last-write-wins reductions absorb it.
 
 Table jobs (content snapshot, serving state, per-window dedupe, latest event
 time) keep their result as streaming aggregation state and rewrite their
@@ -41,6 +43,25 @@ from featurelane.sources.decode import EVENT_COLUMNS
 from featurelane.sources.logs import RECORD_ID, stream_log
 
 WATERMARK_DELAY = "30 seconds"
+LOG_PARTITIONS = 16
+_BATCH_OFFSET = 1 << 40
+
+
+def as_log_messages(messages: DataFrame, batch_id: int, partitions: int = LOG_PARTITIONS) -> DataFrame:
+    """Give keyed messages the log envelope readers expect.
+
+    The partition is a hash of the key, so all records of a key share one, as
+    on a keyed log; offsets grow with the micro-batch (batch id in the high
+    bits, a unique id within the batch below it), and the timestamp is the
+    append time. Each log partition is written by one task.
+    """
+    if not 0 < partitions <= 128:
+        raise ValueError("a feature log has 1 to 128 partitions")
+    keyed = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    spread = keyed.repartition(partitions, "partition")
+    return spread.select(
+        "partition", (F.lit(batch_id * _BATCH_OFFSET) + F.monotonically_increasing_id()).alias("offset"),
+        F.current_timestamp().alias("timestamp"), "key", "value")
 
 
 def _present(c: str):
@@ -177,8 +198,8 @@ def start_feature_job(spark: SparkSession, records_table: str, feature_log: str,
             snapshot = read_table(spark, snapshot_table, SNAPSHOT_SCHEMA) if affinity else \
                 spark.createDataFrame([], SNAPSHOT_SCHEMA)
             records = finish_partials(batch, snapshot)
-            (encode_ops.encode_feature_records(records)
-             .write.mode("overwrite").parquet(f"{feature_log}/batch_id={batch_id}"))
+            messages = as_log_messages(encode_ops.encode_feature_records(records), batch_id)
+            messages.write.mode("overwrite").parquet(f"{feature_log}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -218,7 +239,7 @@ def start_feature_pipeline(spark: SparkSession, interactions: str, changelog: st
 def read_feature_records(spark: SparkSession, feature_log: str) -> DataFrame:
     """Records written by the feature job: key text and the decoded JSON members."""
     schema = "entity_id string, feature_name string, feature_value string, computed_at string"
-    log = read_table(spark, feature_log, "key binary, value binary")
+    log = read_table(spark, feature_log, "partition int, offset bigint, timestamp timestamp, key binary, value binary")
     parsed = log.select(F.col("key").cast("string").alias("key"),
                         F.from_json(F.col("value").cast("string"), schema).alias("r"))
     return parsed.select("key", "r.entity_id", "r.feature_name", "r.feature_value", "r.computed_at")

@@ -6,6 +6,8 @@ import os
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from featurelane.operators import metadata as meta
 from featurelane.operators import store
 from featurelane.sources import decode
@@ -139,3 +141,20 @@ def test_latest_event_time_keeps_running_maximum(spark):
     q.awaitTermination()
     value = spark.read.parquet(f"{work}/t").first().latest_event_ts
     assert value == 1704114000000          # 2024-01-01T13:00:00Z
+
+
+def test_serving_job_reads_the_feature_jobs_log(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{work}/in")
+    stage_golden(f"{work}/in", [0, 1, 2, 3, 4])
+    run_features(spark, f"{work}/in", work, snapshot_table(spark, work))
+    log = spark.read.parquet(f"{work}/log")
+    assert log.where("partition is null or offset is null or timestamp is null").count() == 0
+    assert log.select("partition", "offset").distinct().count() == log.count()
+    assert log.groupBy("key").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0
+    q = jobs.start_serving_job(spark, f"{work}/log", f"{work}/serving", f"{work}/ck_serving")
+    q.awaitTermination()
+    served = spark.read.parquet(f"{work}/serving")
+    expected = store.latest_state(decode.decode_feature_log(log.drop("batch_id")))
+    assert sorted(served.collect()) == sorted(expected.collect())
+    assert served.count() == log.select("key").distinct().count()
