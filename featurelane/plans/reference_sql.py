@@ -283,7 +283,7 @@ SELECT job_id, arg_max(max_watermark, sampled_at) FILTER (WHERE max_watermark >
 FROM polls GROUP BY job_id"""
 
 # Per-event watermark and drop classification in arrival order.
-LATE_EVENTS_SQL = "WITH" + _INTERACTION_FIELDS + r""", wm AS (
+_LATE = r""", wm AS (
     SELECT *, max(row_time) OVER (ORDER BY log_time, "partition", "offset"
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 SECOND AS watermark
     FROM events
@@ -291,18 +291,261 @@ LATE_EVENTS_SQL = "WITH" + _INTERACTION_FIELDS + r""", wm AS (
     SELECT *, make_timestamp((epoch_us(row_time) // 3600000000 + 1) * 3600000000)::TIMESTAMPTZ AS hour_end,
            (epoch_us(row_time) // 300000000) * 300000000 AS s0
     FROM wm
-)
-SELECT "partition", "offset", row_time, watermark,
-       COALESCE(row_time < watermark, false) AS behind,
-       COALESCE(hour_end <= watermark, false) AS dropped_hourly,
-       (CASE WHEN watermark IS NULL THEN 0 ELSE
-          (make_timestamp(s0 + 900000000)::TIMESTAMPTZ <= watermark)::INT
-          + (make_timestamp(s0 + 600000000)::TIMESTAMPTZ <= watermark)::INT
-          + (make_timestamp(s0 + 300000000)::TIMESTAMPTZ <= watermark)::INT END)::INTEGER AS dropped_sliding
-FROM ends"""
+), classified AS (
+    SELECT "partition", "offset", row_time, watermark,
+           COALESCE(row_time < watermark, false) AS behind,
+           COALESCE(hour_end <= watermark, false) AS dropped_hourly,
+           (CASE WHEN watermark IS NULL THEN 0 ELSE
+              (make_timestamp(s0 + 900000000)::TIMESTAMPTZ <= watermark)::INT
+              + (make_timestamp(s0 + 600000000)::TIMESTAMPTZ <= watermark)::INT
+              + (make_timestamp(s0 + 300000000)::TIMESTAMPTZ <= watermark)::INT END)::INTEGER AS dropped_sliding
+    FROM ends
+)"""
+
+LATE_EVENTS_SQL = "WITH" + _INTERACTION_FIELDS + _LATE + "\nSELECT * FROM classified"
 
 # Content metadata absent from the upsert snapshot, per content id.
 UNMATCHED_CONTENT_EVENTS_SQL = "WITH" + _INTERACTION_FIELDS + "," + _CHANGELOG + r"""
 SELECT e.content_id, count(*) AS events, min(e.row_time) AS first_row_time, max(e.row_time) AS last_row_time
 FROM events e WHERE e.content_id IS NULL OR e.content_id NOT IN (SELECT content_id FROM upserted)
 GROUP BY e.content_id"""
+
+# Exact late-event counts.
+LATE_DROP_COUNTS_SQL = "WITH" + _INTERACTION_FIELDS + _LATE + r"""
+SELECT count(*) AS events, count(*) FILTER (WHERE behind) AS behind,
+       count(*) FILTER (WHERE dropped_hourly) AS dropped_hourly,
+       count(*) FILTER (WHERE dropped_sliding > 0) AS dropped_sliding_events,
+       COALESCE(sum(dropped_sliding), 0)::BIGINT AS dropped_sliding_windows
+FROM classified"""
+
+# Greatest whole-second event time, as a reusable block.
+_LATEST_EVENT = r""", event_ms AS (
+    SELECT log_time, epoch_ms(try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S')::TIMESTAMPTZ) AS ms
+    FROM interaction_fields
+    WHERE obj IS NOT NULL AND regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+      AND try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+), latest AS (
+    SELECT COALESCE(max(ms), 0)::BIGINT AS latest_event_ts FROM event_ms
+), watermarks AS (
+    SELECT job_id, arg_max(max_watermark, sampled_at) FILTER (WHERE max_watermark > 0)::BIGINT AS watermark
+    FROM polls GROUP BY job_id
+)"""
+
+# Watermark lag per job against the latest event time.
+WATERMARK_LAG_SQL = "WITH" + _POLLS + "," + _INTERACTION_FIELDS + _LATEST_EVENT + r"""
+SELECT w.job_id, l.latest_event_ts, w.watermark,
+       CASE WHEN w.watermark IS NULL OR l.latest_event_ts = 0 THEN 0.0
+            ELSE greatest(0.0, (l.latest_event_ts - w.watermark) / 1000.0) END AS watermark_lag
+FROM watermarks w, latest l"""
+
+# Watermark lag at every poll from the events arrived by then.
+WATERMARK_LAG_HISTORY_SQL = "WITH" + _POLLS + "," + _INTERACTION_FIELDS + _LATEST_EVENT + r""", per_time AS (
+    SELECT log_time, max(ms) AS ms FROM event_ms GROUP BY log_time
+), running AS (
+    SELECT log_time, max(ms) OVER (ORDER BY log_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seen
+    FROM per_time
+), history AS (
+    SELECT p.job_id, p.sampled_at,
+           CASE WHEN p.max_watermark > 0 THEN p.max_watermark::BIGINT END AS watermark,
+           COALESCE(r.seen, 0)::BIGINT AS latest_event_ts
+    FROM polls p ASOF LEFT JOIN running r ON p.sampled_at >= r.log_time
+)
+SELECT job_id, sampled_at, watermark, latest_event_ts,
+       CASE WHEN watermark IS NULL OR latest_event_ts = 0 THEN 0.0
+            ELSE greatest(0.0, (latest_event_ts - watermark) / 1000.0) END AS watermark_lag
+FROM history"""
+
+# Latest state per (entity, feature), as a reusable block, plus "now".
+_STATE = r""", state AS (
+    SELECT entity_id, feature_name,
+           arg_max_null(feature_value, (received_at, "partition", "offset")) AS feature_value,
+           arg_max_null(computed_at, (received_at, "partition", "offset")) AS computed_at,
+           max(received_at) AS received_at
+    FROM feature_records GROUP BY ALL
+), now AS (
+    SELECT max("timestamp") AS now FROM feature_log
+)"""
+
+# Age of every latest value at the last feature-log receipt.
+ROW_FRESHNESS_SQL = "WITH" + _FEATURE_LOG + _STATE + r"""
+SELECT s.*, (epoch_us(n.now) - epoch_us(s.received_at)) / 1000000.0 AS age_seconds FROM state s, now n"""
+
+# Newest receipt of click rate and engagement rate, with its age.
+FEATURE_FRESHNESS_SQL = "WITH" + _FEATURE_LOG + _STATE + r""", names AS (
+    SELECT * FROM (VALUES ('click_rate'), ('engagement_rate')) v(feature_name)
+), newest AS (
+    SELECT feature_name, max(received_at) AS last_received_at FROM state GROUP BY feature_name
+)
+SELECT n.feature_name, w.last_received_at, (epoch_us(x.now) - epoch_us(w.last_received_at)) / 1000000.0 AS age_seconds
+FROM names n LEFT JOIN newest w USING (feature_name), now x"""
+
+# Lookup requests answered from the latest state.
+ENTITY_LOOKUP_SQL = "WITH" + _FEATURE_LOG + _STATE + r""", requests AS (
+    SELECT DISTINCT request_id, requested_at, entity_id FROM lookup_requests
+)
+SELECT r.request_id, r.entity_id, s.feature_name, s.feature_value, s.computed_at,
+       (epoch_us(n.now) - epoch_us(s.received_at)) / 1000000.0 AS age_seconds
+FROM requests r JOIN state s ON r.entity_id = s.entity_id, now n"""
+
+# Lookup requests answered as of their own time.
+ENTITY_LOOKUP_AS_OF_SQL = "WITH" + _FEATURE_LOG + r""", requests AS (
+    SELECT DISTINCT request_id, requested_at, entity_id FROM lookup_requests
+), candidates AS (
+    SELECT r.request_id, r.requested_at, r.entity_id, f.feature_name,
+           arg_max_null({'v': f.feature_value, 'c': f.computed_at, 't': f.received_at},
+                        (f.received_at, f."partition", f."offset")) AS last
+    FROM requests r JOIN feature_records f ON r.entity_id = f.entity_id AND f.received_at <= r.requested_at
+    GROUP BY ALL
+)
+SELECT request_id, entity_id, feature_name, last.v AS feature_value, last.c AS computed_at,
+       (epoch_us(requested_at) - epoch_us(last.t)) / 1000000.0 AS age_seconds
+FROM candidates"""
+
+# Requests that find nothing, and whether a normalised id would.
+LOOKUP_MISSES_SQL = "WITH" + _FEATURE_LOG + _STATE + r""", requests AS (
+    SELECT DISTINCT request_id, requested_at, entity_id FROM lookup_requests
+), ids AS (
+    SELECT DISTINCT entity_id, lower(regexp_replace(entity_id, '^\s+|\s+$', '', 'g')) AS norm FROM state
+)
+SELECT r.request_id, r.requested_at, r.entity_id,
+       CASE WHEN r.entity_id IS NULL OR r.entity_id = '' THEN 'null_or_empty' ELSE 'unknown' END AS reason,
+       COALESCE(r.entity_id IS NOT NULL AND r.entity_id <> ''
+                AND lower(regexp_replace(r.entity_id, '^\s+|\s+$', '', 'g')) IN (SELECT norm FROM ids), false)
+           AS normalized_hit
+FROM requests r WHERE r.entity_id IS NULL OR r.entity_id NOT IN (SELECT entity_id FROM ids)"""
+
+# Windows written more than once with different values.
+FEATURE_VALUE_CONFLICTS_SQL = "WITH" + _FEATURE_LOG + r"""
+SELECT entity_id, feature_name, computed_at, count(*) AS records,
+       (count(DISTINCT feature_value) + max((feature_value IS NULL)::INT))::BIGINT AS distinct_values,
+       arg_min_null(feature_value, (received_at, "partition", "offset")) AS first_value,
+       arg_max_null(feature_value, (received_at, "partition", "offset")) AS last_value
+FROM feature_records WHERE computed_at IS NOT NULL AND computed_at <> ''
+GROUP BY ALL
+HAVING count(DISTINCT feature_value) + max((feature_value IS NULL)::INT) >= 2"""
+
+# Serving keys whose latest value is for an older window than one received.
+LATEST_STATE_REGRESSIONS_SQL = "WITH" + _FEATURE_LOG + _STATE + r""", newest AS (
+    SELECT entity_id, feature_name, max(computed_at) AS newest_computed_at FROM feature_records
+    WHERE computed_at IS NOT NULL GROUP BY ALL
+), first_seen AS (
+    SELECT f.entity_id, f.feature_name, min(f.received_at) AS newest_received_at
+    FROM feature_records f JOIN newest n ON f.entity_id = n.entity_id AND f.feature_name = n.feature_name
+                                        AND f.computed_at = n.newest_computed_at
+    GROUP BY ALL
+)
+SELECT s.entity_id, s.feature_name, s.computed_at AS state_computed_at, n.newest_computed_at, f.newest_received_at
+FROM state s JOIN newest n USING (entity_id, feature_name) JOIN first_seen f USING (entity_id, feature_name)
+WHERE s.computed_at IS NULL OR s.computed_at < n.newest_computed_at"""
+
+# The last record per (partition, key) of the feature log.
+COMPACTED_FEATURE_LOG_SQL = r"""
+SELECT "partition", key, max("offset") AS "offset",
+       arg_max("timestamp", "offset") AS "timestamp", arg_max_null(value, "offset") AS value
+FROM (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM feature_log WHERE key IS NOT NULL)
+GROUP BY "partition", key"""
+
+# Interaction records appended more than once at different offsets.
+REPEATED_INTERACTION_RECORDS_SQL = r"""
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "offset") AS copies
+FROM interaction_log WHERE value IS NOT NULL
+GROUP BY "partition", key, value HAVING count(DISTINCT "offset") >= 2"""
+
+# How far each partition's event time trails the furthest one.
+PARTITION_EVENT_TIME_LAG_SQL = "WITH" + _INTERACTION_FIELDS + r""", per AS (
+    SELECT "partition", count(*) AS events, max(row_time) AS max_row_time FROM events GROUP BY "partition"
+)
+SELECT "partition", events, max_row_time,
+       (epoch_us((SELECT max(max_row_time) FROM per)) - epoch_us(max_row_time)) / 1000000.0 AS lag_seconds
+FROM per"""
+
+# Contents whose category differs between the two snapshots.
+METADATA_SNAPSHOT_DIFF_SQL = "WITH" + _CHANGELOG + r"""
+SELECT COALESCE(u.content_id, p.content_id) AS content_id, u.category AS upsert_category,
+       p.category AS published_category, u.content_id IS NOT NULL AS in_upsert, p.content_id IS NOT NULL AS in_published
+FROM upserted u FULL OUTER JOIN published p ON u.content_id = p.content_id
+WHERE u.content_id IS NULL OR p.content_id IS NULL OR u.category IS DISTINCT FROM p.category"""
+
+# Validity intervals of content metadata records.
+_VERSIONS = r""", versions AS (
+    SELECT content_key AS content_id, "offset", category, creator_id, log_time AS valid_from,
+           lead(log_time) OVER (PARTITION BY content_key ORDER BY "offset") AS valid_to, is_delete
+    FROM changelog WHERE is_delete OR decodable
+)"""
+
+CONTENT_VERSIONS_SQL = "WITH" + _CHANGELOG + _VERSIONS + r"""
+SELECT content_id, "offset", category, creator_id, valid_from, valid_to FROM versions WHERE NOT is_delete"""
+
+_ENRICH_AS_OF = r""", enriched_as_of AS (
+    SELECT e."partition", e."offset", e.user_id, e.content_id, e.row_time, v.category, v."offset" AS version_offset
+    FROM events e JOIN versions v ON e.content_id = v.content_id AND NOT v.is_delete
+         AND v.valid_from <= e.row_time AND (v.valid_to IS NULL OR e.row_time < v.valid_to)
+)"""
+
+# Events joined to the metadata version in force at their event time.
+ENRICH_AS_OF_SQL = "WITH" + _INTERACTION_FIELDS + "," + _CHANGELOG + _VERSIONS + _ENRICH_AS_OF + r"""
+SELECT * FROM enriched_as_of"""
+
+# Hourly affinity with the category in force at each event's time.
+CATEGORY_AFFINITY_AS_OF_SQL = "WITH" + _INTERACTION_FIELDS + "," + _CHANGELOG + _VERSIONS + _ENRICH_AS_OF + r"""
+SELECT user_id AS entity_id, 'affinity_' || category AS feature_name,
+       strftime(make_timestamp((epoch_us(row_time) // 3600000000 + 1) * 3600000000 - 1000000), '%Y-%m-%dT%H:%M:%SZ')
+           AS computed_at,
+       count(*) AS affinity
+FROM enriched_as_of WHERE user_id IS NOT NULL AND user_id <> '' AND category IS NOT NULL
+GROUP BY ALL"""
+
+# The skew audit: streamed windows (last write wins) against the batch features.
+_AUDIT = r""", batch AS (
+    SELECT entity_id, 'click_rate' AS feature_name, computed_at, java_double(click_rate) AS feature_value FROM user_rates
+    UNION ALL SELECT entity_id, 'avg_dwell_time', computed_at, avg_dwell_time::VARCHAR FROM user_rates
+    UNION ALL SELECT entity_id, 'engagement_rate', computed_at, java_double(engagement_rate) FROM engagement
+        WHERE s >= (SELECT (epoch_us(min(row_time)) // 300000000) * 300000000 FROM events)
+    UNION ALL SELECT entity_id, feature_name, strftime(make_timestamp((h + 1) * 3600000000 - 1000000), '%Y-%m-%dT%H:%M:%SZ'),
+                     affinity::VARCHAR FROM affinity
+), stream AS (
+    SELECT entity_id, feature_name, computed_at,
+           arg_max_null(feature_value, (received_at, "partition", "offset")) AS feature_value
+    FROM feature_records WHERE computed_at IS NOT NULL AND computed_at <> '' GROUP BY ALL
+), compared AS (
+    SELECT s.entity_id, s.feature_name, s.computed_at,
+           CASE WHEN b.entity_id IS NOT NULL THEN COALESCE(b.feature_value, 'None') END AS batch_value,
+           COALESCE(s.feature_value, 'None') AS stream_value, b.entity_id IS NOT NULL AS has_batch
+    FROM stream s LEFT JOIN batch b USING (entity_id, feature_name, computed_at)
+), numbers AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(stream_value, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*')
+                THEN TRY_CAST(trim(regexp_replace(stream_value, '^\s+|\s+$', '', 'g')) AS DOUBLE) END AS sn,
+           CASE WHEN regexp_full_match(batch_value, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*')
+                THEN TRY_CAST(trim(regexp_replace(batch_value, '^\s+|\s+$', '', 'g')) AS DOUBLE) END AS bn
+    FROM compared
+), audit AS (
+    SELECT entity_id, feature_name, computed_at, batch_value, stream_value,
+           CASE WHEN NOT has_batch THEN 'PENDING'
+                WHEN sn IS NOT NULL AND bn IS NOT NULL THEN
+                     CASE WHEN NOT isnan(sn) AND NOT isnan(bn) AND abs(bn - sn) < 1e-5 THEN 'YES' ELSE 'NO' END
+                WHEN batch_value = stream_value THEN 'YES' ELSE 'NO' END AS status
+    FROM numbers
+)"""
+
+_AUDIT_INPUTS = (_JAVA_DOUBLE + "WITH" + _INTERACTION_FIELDS + _USER_HOURS + _ENGAGEMENT + "," + _CHANGELOG
+                 + _AFFINITY + "," + _FEATURE_LOG + _AUDIT)
+
+SKEW_AUDIT_SQL = _AUDIT_INPUTS + "\nSELECT * FROM audit"
+
+SKEW_SUMMARY_SQL = _AUDIT_INPUTS + r"""
+SELECT count(*) FILTER (WHERE status = 'YES') AS matches, count(*) FILTER (WHERE status = 'NO') AS mismatches,
+       count(*) FILTER (WHERE status = 'PENDING') AS pending, count(*) AS stream_keys FROM audit"""
+
+SKEW_BY_FEATURE_SQL = _AUDIT_INPUTS + r"""
+SELECT feature_name, count(*) AS stream_keys, count(*) FILTER (WHERE status = 'YES') AS matches,
+       count(*) FILTER (WHERE status = 'NO') AS mismatches, count(*) FILTER (WHERE status = 'PENDING') AS pending,
+       CASE WHEN count(*) FILTER (WHERE status IN ('YES', 'NO')) > 0
+            THEN count(*) FILTER (WHERE status = 'NO') / count(*) FILTER (WHERE status IN ('YES', 'NO')) END
+           AS mismatch_share
+FROM audit GROUP BY feature_name"""
+
+MISSING_STREAM_FEATURES_SQL = _AUDIT_INPUTS + r"""
+SELECT b.entity_id, b.feature_name, b.computed_at, b.feature_value AS batch_value
+FROM batch b ANTI JOIN stream s USING (entity_id, feature_name, computed_at)"""
