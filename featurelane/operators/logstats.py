@@ -61,3 +61,21 @@ def repeated_records(log: DataFrame) -> DataFrame:
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count("*").alias("copies"))
     return groups.where(F.col("copies") >= 2).select("partition", "first_offset", "last_offset", "copies")
+
+
+def hot_entities(events: DataFrame, top: int = 20) -> DataFrame:
+    """The users and content items with the most events, and their share of all events.
+
+    A report of the hot keys that skew shuffles and joins. Counts are
+    partially aggregated; each top list is taken with ``orderBy().limit()``,
+    which Spark plans as a per-partition top-k merged once, not a full sort.
+    """
+    total = events.agg(F.count("*")).scalar()
+    parts = []
+    for kind, column in (("user", "user_id"), ("content", "content_id")):
+        counts = events.where(F.col(column).isNotNull() & (F.col(column) != "")).groupBy(
+            F.col(column).alias("entity_id")).agg(F.count("*").alias("events"))
+        ranked = counts.orderBy(F.col("events").desc(), F.col("entity_id")).limit(top)
+        parts.append(ranked.select(F.lit(kind).alias("entity_kind"), "entity_id", "events"))
+    out = parts[0].unionByName(parts[1])
+    return out.withColumn("share", F.col("events") / total)

@@ -299,6 +299,16 @@ def late_drop_counts(spark: SparkSession, base: str) -> DataFrame:
     return late_ops.late_drop_counts(late_events(spark, base))
 
 
+def late_drops_by_partition(spark: SparkSession, base: str) -> DataFrame:
+    """Exact late-event counts per interaction-log partition."""
+    return late_ops.late_drops_by_partition(late_events(spark, base))
+
+
+def hot_entities(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
+    """Users and content items with the most events, with their share of all events."""
+    return logstats.hot_entities(inp.events(spark, base), top)
+
+
 def _kept_and_full(spark: SparkSession, base: str) -> DataFrame:
     return late_ops.kept_and_full(inp.events(spark, base, materialize=True), content_upsert_snapshot(spark, base))
 

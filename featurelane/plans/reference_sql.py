@@ -549,3 +549,21 @@ FROM audit GROUP BY feature_name"""
 MISSING_STREAM_FEATURES_SQL = _AUDIT_INPUTS + r"""
 SELECT b.entity_id, b.feature_name, b.computed_at, b.feature_value AS batch_value
 FROM batch b ANTI JOIN stream s USING (entity_id, feature_name, computed_at)"""
+
+# Exact late-event counts per log partition.
+LATE_DROPS_BY_PARTITION_SQL = "WITH" + _INTERACTION_FIELDS + _LATE + r"""
+SELECT "partition", count(*) AS events, count(*) FILTER (WHERE behind) AS behind,
+       count(*) FILTER (WHERE dropped_hourly) AS dropped_hourly,
+       count(*) FILTER (WHERE dropped_sliding > 0) AS dropped_sliding_events
+FROM classified GROUP BY 1"""
+
+# The 20 users and 20 content items with the most events.
+HOT_ENTITIES_SQL = "WITH" + _INTERACTION_FIELDS + r""", ranked AS (
+    SELECT 'user' AS entity_kind, user_id AS entity_id, count(*) AS events FROM events
+    WHERE user_id IS NOT NULL AND user_id <> '' GROUP BY user_id ORDER BY events DESC, entity_id LIMIT 20
+), ranked_content AS (
+    SELECT 'content' AS entity_kind, content_id AS entity_id, count(*) AS events FROM events
+    WHERE content_id IS NOT NULL AND content_id <> '' GROUP BY content_id ORDER BY events DESC, entity_id LIMIT 20
+)
+SELECT entity_kind, entity_id, events, events / (SELECT count(*) FROM events) AS share
+FROM (SELECT * FROM ranked UNION ALL SELECT * FROM ranked_content)"""
