@@ -11,7 +11,7 @@ the distributed plans row for row. They are tests, not the implementation.
 # without repeated member names, and an ISO UTC timestamp naming a real instant.
 _INTERACTION_FIELDS = r"""
 interaction_raw AS (
-    SELECT DISTINCT "partition", "offset", "timestamp" AS log_time, value FROM interaction_log
+    SELECT DISTINCT "partition", "offset", timezone('UTC', "timestamp") AS log_time, value FROM interaction_log
 ), interaction_text AS (
     SELECT *, try(decode(value)) AS txt FROM interaction_raw
 ), interaction_obj AS (
@@ -33,7 +33,7 @@ interaction_raw AS (
            CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z')
                  AND try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
                 THEN (try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S')
-                      + to_microseconds(COALESCE(TRY_CAST(rpad(substr(regexp_extract(event_time, '\.(\d+)Z$', 1), 1, 6), 6, '0') AS BIGINT), 0)))::TIMESTAMPTZ
+                      + to_microseconds(COALESCE(TRY_CAST(rpad(substr(regexp_extract(event_time, '\.(\d+)Z$', 1), 1, 6), 6, '0') AS BIGINT), 0)))
            END AS row_time
     FROM interaction_fields
 ), events AS (
@@ -98,7 +98,7 @@ SELECT entity_id, computed_at, engagement_rate FROM engagement"""
 # Strict decoding of the content changelog.
 _CHANGELOG = r"""
 changelog_raw AS (
-    SELECT DISTINCT "partition", "offset", "timestamp" AS log_time, key, value FROM content_changelog
+    SELECT DISTINCT "partition", "offset", timezone('UTC', "timestamp") AS log_time, key, value FROM content_changelog
 ), changelog_obj AS (
     SELECT *, CASE WHEN try(decode(value)) IS NOT NULL AND json_valid(try(decode(value)))
                     AND json_type(try(decode(value))) = 'OBJECT'
@@ -185,7 +185,7 @@ UNION ALL SELECT entity_id, feature_name, strftime(make_timestamp((h + 1) * 3600
 # Strict decoding of the feature log.
 _FEATURE_LOG = r"""
 feature_raw AS (
-    SELECT DISTINCT "partition", "offset", "timestamp" AS received_at, value FROM feature_log
+    SELECT DISTINCT "partition", "offset", timezone('UTC', "timestamp") AS received_at, value FROM feature_log
 ), feature_obj AS (
     SELECT *, CASE WHEN try(decode(value)) IS NOT NULL AND json_valid(try(decode(value)))
                     AND json_type(try(decode(value))) = 'OBJECT'
@@ -231,30 +231,30 @@ FROM feature_records GROUP BY ALL"""
 # Records, rows, partitions and append-time range per log.
 LOG_COUNTS_SQL = r"""
 SELECT 'interaction_log' AS log, count(DISTINCT ("partition", "offset")) AS records, count(*) AS "rows",
-       count(DISTINCT "partition") AS partitions, min("timestamp") AS first_log_time, max("timestamp") AS last_log_time
+       count(DISTINCT "partition") AS partitions, timezone('UTC', min("timestamp")) AS first_log_time, timezone('UTC', max("timestamp")) AS last_log_time
 FROM interaction_log
 UNION ALL
 SELECT 'content_changelog', count(DISTINCT ("partition", "offset")), count(*), count(DISTINCT "partition"),
-       min("timestamp"), max("timestamp") FROM content_changelog
+       timezone('UTC', min("timestamp")), timezone('UTC', max("timestamp")) FROM content_changelog
 UNION ALL
 SELECT 'feature_log', count(DISTINCT ("partition", "offset")), count(*), count(DISTINCT "partition"),
-       min("timestamp"), max("timestamp") FROM feature_log"""
+       timezone('UTC', min("timestamp")), timezone('UTC', max("timestamp")) FROM feature_log"""
 
 # Event-time range widened to five-minute boundaries.
 EVENT_TIME_BOUNDS_SQL = "WITH" + _INTERACTION_FIELDS + r"""
 SELECT min(row_time) AS min_row_time, max(row_time) AS max_row_time,
-       make_timestamp((epoch_us(min(row_time)) // 300000000) * 300000000)::TIMESTAMPTZ AS lo,
-       make_timestamp(((epoch_us(max(row_time)) + 299999999) // 300000000) * 300000000)::TIMESTAMPTZ AS hi
+       make_timestamp((epoch_us(min(row_time)) // 300000000) * 300000000) AS lo,
+       make_timestamp(((epoch_us(max(row_time)) + 299999999) // 300000000) * 300000000) AS hi
 FROM events"""
 
 # Decoded events in the default half-open event-time range.
 EVENTS_BETWEEN_SQL = "WITH" + _INTERACTION_FIELDS + r"""
 SELECT * FROM events
-WHERE row_time >= TIMESTAMPTZ '2024-05-07 00:00:00+00' AND row_time < TIMESTAMPTZ '2024-05-08 00:00:00+00'"""
+WHERE row_time >= TIMESTAMP '2024-05-07 00:00:00' AND row_time < TIMESTAMP '2024-05-08 00:00:00'"""
 
 # Greatest whole-second event time in epoch milliseconds (0 when none).
 LATEST_EVENT_TIME_SQL = "WITH" + _INTERACTION_FIELDS + r"""
-SELECT COALESCE(max(epoch_ms(try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S')::TIMESTAMPTZ)), 0)::BIGINT AS latest_event_ts
+SELECT COALESCE(max(epoch_ms(try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S'))), 0)::BIGINT AS latest_event_ts
 FROM interaction_fields
 WHERE obj IS NOT NULL AND regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
   AND try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL"""
@@ -262,7 +262,8 @@ WHERE obj IS NOT NULL AND regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}
 # Polls of the operator metrics with summed drops and the greatest watermark.
 _POLLS = r"""
 samples AS (
-    SELECT DISTINCT job_id, vertex_id, subtask, metric, sampled_at, value FROM operator_metrics
+    SELECT DISTINCT job_id, vertex_id, subtask, metric, timezone('UTC', sampled_at) AS sampled_at, value
+    FROM operator_metrics
 ), polls AS (
     SELECT job_id, sampled_at,
            sum(TRY_CAST(trim(value) AS DOUBLE)) FILTER (WHERE metric = 'numLateRecordsDropped') AS dropped,
@@ -288,7 +289,7 @@ _LATE = r""", wm AS (
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 SECOND AS watermark
     FROM events
 ), ends AS (
-    SELECT *, make_timestamp((epoch_us(row_time) // 3600000000 + 1) * 3600000000)::TIMESTAMPTZ AS hour_end,
+    SELECT *, make_timestamp((epoch_us(row_time) // 3600000000 + 1) * 3600000000) AS hour_end,
            (epoch_us(row_time) // 300000000) * 300000000 AS s0
     FROM wm
 ), classified AS (
@@ -296,9 +297,9 @@ _LATE = r""", wm AS (
            COALESCE(row_time < watermark, false) AS behind,
            COALESCE(hour_end <= watermark, false) AS dropped_hourly,
            (CASE WHEN watermark IS NULL THEN 0 ELSE
-              (make_timestamp(s0 + 900000000)::TIMESTAMPTZ <= watermark)::INT
-              + (make_timestamp(s0 + 600000000)::TIMESTAMPTZ <= watermark)::INT
-              + (make_timestamp(s0 + 300000000)::TIMESTAMPTZ <= watermark)::INT END)::INTEGER AS dropped_sliding
+              (make_timestamp(s0 + 900000000) <= watermark)::INT
+              + (make_timestamp(s0 + 600000000) <= watermark)::INT
+              + (make_timestamp(s0 + 300000000) <= watermark)::INT END)::INTEGER AS dropped_sliding
     FROM ends
 )"""
 
@@ -320,7 +321,7 @@ FROM classified"""
 
 # Greatest whole-second event time, as a reusable block.
 _LATEST_EVENT = r""", event_ms AS (
-    SELECT log_time, epoch_ms(try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S')::TIMESTAMPTZ) AS ms
+    SELECT log_time, epoch_ms(try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S')) AS ms
     FROM interaction_fields
     WHERE obj IS NOT NULL AND regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
       AND try_strptime(substr(event_time, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
@@ -363,7 +364,7 @@ _STATE = r""", state AS (
            max(received_at) AS received_at
     FROM feature_records GROUP BY ALL
 ), now AS (
-    SELECT max("timestamp") AS now FROM feature_log
+    SELECT timezone('UTC', max("timestamp")) AS now FROM feature_log
 )"""
 
 # Age of every latest value at the last feature-log receipt.
@@ -381,7 +382,7 @@ FROM names n LEFT JOIN newest w USING (feature_name), now x"""
 
 # Lookup requests answered from the latest state.
 ENTITY_LOOKUP_SQL = "WITH" + _FEATURE_LOG + _STATE + r""", requests AS (
-    SELECT DISTINCT request_id, requested_at, entity_id FROM lookup_requests
+    SELECT DISTINCT request_id, timezone('UTC', requested_at) AS requested_at, entity_id FROM lookup_requests
 )
 SELECT r.request_id, r.entity_id, s.feature_name, s.feature_value, s.computed_at,
        (epoch_us(n.now) - epoch_us(s.received_at)) / 1000000.0 AS age_seconds
@@ -389,7 +390,7 @@ FROM requests r JOIN state s ON r.entity_id = s.entity_id, now n"""
 
 # Lookup requests answered as of their own time.
 ENTITY_LOOKUP_AS_OF_SQL = "WITH" + _FEATURE_LOG + r""", requests AS (
-    SELECT DISTINCT request_id, requested_at, entity_id FROM lookup_requests
+    SELECT DISTINCT request_id, timezone('UTC', requested_at) AS requested_at, entity_id FROM lookup_requests
 ), candidates AS (
     SELECT r.request_id, r.requested_at, r.entity_id, f.feature_name,
            arg_max_null({'v': f.feature_value, 'c': f.computed_at, 't': f.received_at},
@@ -403,7 +404,7 @@ FROM candidates"""
 
 # Requests that find nothing, and whether a normalised id would.
 LOOKUP_MISSES_SQL = "WITH" + _FEATURE_LOG + _STATE + r""", requests AS (
-    SELECT DISTINCT request_id, requested_at, entity_id FROM lookup_requests
+    SELECT DISTINCT request_id, timezone('UTC', requested_at) AS requested_at, entity_id FROM lookup_requests
 ), ids AS (
     SELECT DISTINCT entity_id, lower(regexp_replace(entity_id, '^\s+|\s+$', '', 'g')) AS norm FROM state
 )
@@ -441,7 +442,7 @@ WHERE s.computed_at IS NULL OR s.computed_at < n.newest_computed_at"""
 # The last record per (partition, key) of the feature log.
 COMPACTED_FEATURE_LOG_SQL = r"""
 SELECT "partition", key, max("offset") AS "offset",
-       arg_max("timestamp", "offset") AS "timestamp", arg_max_null(value, "offset") AS value
+       timezone('UTC', arg_max("timestamp", "offset")) AS "timestamp", arg_max_null(value, "offset") AS value
 FROM (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM feature_log WHERE key IS NOT NULL)
 GROUP BY "partition", key"""
 
