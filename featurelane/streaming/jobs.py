@@ -89,9 +89,10 @@ def event_stream(spark: SparkSession, interactions: str, max_files_per_trigger:
         F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
-RECORD_SCHEMA = ("partition int, offset bigint, log_time timestamp, value binary, user_id string, "
-                 "content_id string, event_type string, dwell_time_ms int, event_time string, "
-                 "row_time timestamp, reason string")
+RECORD_FIELDS = [("partition", "int"), ("offset", "bigint"), ("log_time", "timestamp"), ("value", "binary"),
+                 ("user_id", "string"), ("content_id", "string"), ("event_type", "string"),
+                 ("dwell_time_ms", "int"), ("event_time", "string"), ("row_time", "timestamp"), ("reason", "string")]
+RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS)
 
 
 def start_record_stage(spark: SparkSession, interactions: str, records_table: str, checkpoint: str,
@@ -104,7 +105,7 @@ def start_record_stage(spark: SparkSession, interactions: str, records_table: st
     kept only for rejected records.
     """
     records = record_stream(spark, interactions, max_files_per_trigger, spread_to)
-    writer = (records.select(*[c.split(" ")[0] for c in RECORD_SCHEMA.split(", ")])
+    writer = (records.select(*[name for name, _ in RECORD_FIELDS])
               .writeStream.format("parquet").outputMode("append").option("path", records_table))
     return _start(writer, checkpoint, available_now)
 
