@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # Event times are ISO-8601 UTC instants: date, 'T', time, optional fraction, 'Z'.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
 ISO_INSTANT_SECONDS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-# Window labels: the window's last second, printed like 2024-05-06T10:59:59Z.
-LABEL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 _MICROS = 1_000_000
 
@@ -19,10 +17,11 @@ def parse_instant(text: Column, allow_fraction: bool = True) -> Column:
 
     Accepts only ``YYYY-MM-DDTHH:MM:SS[.fraction]Z`` naming a real date and
     time (no offsets, no space for ``T``); a fraction is truncated to the
-    microsecond.
+    microsecond. The UTC offset is part of the parse pattern, so the result
+    does not depend on the session's time zone.
     """
     pattern = ISO_INSTANT if allow_fraction else ISO_INSTANT_SECONDS
-    base = F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    base = F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     fraction = F.regexp_extract(text, r"\.(\d+)Z$", 1)
     micros = F.when(fraction == "", F.lit(0)).otherwise(
         F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("long"))
@@ -30,9 +29,27 @@ def parse_instant(text: Column, allow_fraction: bool = True) -> Column:
                   F.timestamp_micros(F.unix_micros(base) + micros))
 
 
+def utc_text(ts: Column) -> Column:
+    """``ts`` as ``YYYY-MM-DDTHH:MM:SSZ`` in UTC, whatever the session's time zone.
+
+    Built from epoch seconds (a date from the day number, then the time of
+    day), so no zone conversion and no daylight-saving ambiguity is involved.
+    """
+    seconds = F.unix_seconds(ts)
+    day = F.floor(seconds / F.lit(86_400)).cast("int")
+    of_day = F.pmod(seconds, F.lit(86_400))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(F.date_from_unix_date(day).cast("string"), F.lit("T"),
+                    two(F.floor(of_day / 3600)), F.lit(":"), two(F.floor(F.pmod(of_day, F.lit(3600)) / 60)),
+                    F.lit(":"), two(F.pmod(of_day, F.lit(60))), F.lit("Z"))
+
+
 def window_label(window_end: Column) -> Column:
     """Label of a window: its end minus one second, as ``YYYY-MM-DDTHH:MM:SSZ``."""
-    return F.date_format(window_end - F.expr("INTERVAL 1 SECOND"), LABEL_FORMAT)
+    return utc_text(window_end - F.expr("INTERVAL 1 SECOND"))
 
 
 def label_to_end(label: Column) -> Column:
