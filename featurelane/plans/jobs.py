@@ -154,9 +154,20 @@ def main(argv: list[str] | None = None) -> int:
         summary.show(truncate=False)
     else:
         from featurelane.streaming import jobs as stream_jobs
+        from featurelane.streaming.progress import ProgressRecorder
         if args.job == "stream-features":
-            stream_jobs.start_feature_pipeline(spark, args.interactions, args.changelog, args.feature_log,
-                                               args.work, available_now=args.once)
+            recorder = ProgressRecorder()
+            spark.streams.addListener(recorder)
+            try:
+                stream_jobs.start_feature_pipeline(spark, args.interactions, args.changelog, args.feature_log,
+                                                   args.work, available_now=args.once)
+                while spark.streams.active:
+                    spark.streams.awaitAnyTermination()
+                    spark.streams.resetTerminated()
+            finally:
+                spark.streams.removeListener(recorder)
+                recorder.table(spark).write.mode("append").parquet(f"{args.work}/progress")
+            return 0
         elif args.job == "serve":
             stream_jobs.start_serving_job(spark, args.feature_log, args.table, args.checkpoint,
                                           available_now=args.once)

@@ -46,13 +46,13 @@ def snapshot_table(spark, work):
     return f"{work}/snapshot"
 
 
-# Windows an event arriving after their close may be missing from: the value
-# with the event left out, and the value with it counted.
+# Windows closed before the late event (10:59:30, arriving in file 3) landed:
+# the stream leaves it out of exactly these, as a record-at-a-time stream would.
 MAY_DROP = {
-    ("u1", "click_rate", "2024-01-01T10:59:59Z"): {"0.2", "0.16666666666666666"},
-    ("u1", "avg_dwell_time", "2024-01-01T10:59:59Z"): {"600", "500"},
-    ("u1", "affinity_sci-fi", "2024-01-01T10:59:59Z"): {"3", "4"},
-    ("c1", "engagement_rate", "2024-01-01T10:59:59Z"): {"0.0", "1.0"},
+    ("u1", "click_rate", "2024-01-01T10:59:59Z"): "0.2",
+    ("u1", "avg_dwell_time", "2024-01-01T10:59:59Z"): "600",
+    ("u1", "affinity_sci-fi", "2024-01-01T10:59:59Z"): "3",
+    ("c1", "engagement_rate", "2024-01-01T10:59:59Z"): "0.0",
 }
 
 
@@ -66,7 +66,7 @@ def test_micro_batches_differ_only_in_windows_closed_before_arrival(spark):
     assert set(got) == set(GOLDEN_FEATURES)
     for key, expected in GOLDEN_FEATURES.items():
         if key in MAY_DROP:
-            assert got[key] in MAY_DROP[key], key
+            assert got[key] == MAY_DROP[key], key
         else:
             assert float(got[key]) == expected, key
     assert got[("u2", "click_rate", "2024-01-01T10:59:59Z")] == "0.3333333333333333"   # behind, yet counted
