@@ -568,3 +568,20 @@ HOT_ENTITIES_SQL = "WITH" + _INTERACTION_FIELDS + r""", ranked AS (
 )
 SELECT entity_kind, entity_id, events, events / (SELECT count(*) FROM events) AS share
 FROM (SELECT * FROM ranked UNION ALL SELECT * FROM ranked_content)"""
+
+# The monitoring view per job: drops, watermark, lag and feature ages.
+HEALTH_MONITOR_SQL = "WITH" + _POLLS + "," + _INTERACTION_FIELDS + _LATEST_EVENT + "," + _FEATURE_LOG + _STATE + r""",
+drops AS (
+    SELECT job_id, COALESCE(floor(arg_max_null(dropped, sampled_at)), 0)::BIGINT AS late_events_dropped
+    FROM polls GROUP BY job_id
+), ages AS (
+    SELECT max(received_at) FILTER (WHERE feature_name = 'click_rate') AS click_at,
+           max(received_at) FILTER (WHERE feature_name = 'engagement_rate') AS engagement_at
+    FROM state
+)
+SELECT d.job_id, d.late_events_dropped, w.watermark, l.latest_event_ts,
+       CASE WHEN w.watermark IS NULL OR l.latest_event_ts = 0 THEN 0.0
+            ELSE greatest(0.0, (l.latest_event_ts - w.watermark) / 1000.0) END AS watermark_lag,
+       (epoch_us(n.now) - epoch_us(a.click_at)) / 1000000.0 AS click_rate_age_seconds,
+       (epoch_us(n.now) - epoch_us(a.engagement_at)) / 1000000.0 AS engagement_rate_age_seconds
+FROM drops d JOIN watermarks w USING (job_id), latest l, ages a, now n"""
