@@ -585,3 +585,70 @@ SELECT d.job_id, d.late_events_dropped, w.watermark, l.latest_event_ts,
        (epoch_us(n.now) - epoch_us(a.click_at)) / 1000000.0 AS click_rate_age_seconds,
        (epoch_us(n.now) - epoch_us(a.engagement_at)) / 1000000.0 AS engagement_rate_age_seconds
 FROM drops d JOIN watermarks w USING (job_id), latest l, ages a, now n"""
+
+# Every closed window computed twice: from all events and from the events that
+# arrived before the window closed (categories from the log-order snapshot).
+_KEPT_FULL = r""", closing AS (
+    SELECT epoch_us(max(row_time)) - 30000000 AS closed_by FROM events
+), marked AS (
+    SELECT *, epoch_us(watermark) AS wm_us FROM wm
+), user_windows AS (
+    SELECT user_id AS entity_id, (epoch_us(row_time) // 3600000000 + 1) * 3600000000 AS end_us,
+           count(*) AS events, count(*) FILTER (WHERE event_type = 'click') AS clicks,
+           count(dwell_time_ms) AS dwell_n, COALESCE(sum(dwell_time_ms), 0) AS dwell_sum,
+           count(*) FILTER (WHERE k) AS k_events, count(*) FILTER (WHERE k AND event_type = 'click') AS k_clicks,
+           count(dwell_time_ms) FILTER (WHERE k) AS k_dwell_n, COALESCE(sum(dwell_time_ms) FILTER (WHERE k), 0) AS k_dwell_sum
+    FROM (SELECT *, wm_us IS NULL OR (epoch_us(row_time) // 3600000000 + 1) * 3600000000 > wm_us AS k FROM marked)
+    WHERE user_id IS NOT NULL AND user_id <> '' GROUP BY ALL
+), content_windows_k AS (
+    SELECT content_id AS entity_id, s + 900000000 AS end_us,
+           count(*) AS events, count(*) FILTER (WHERE event_type = 'view') AS views,
+           count(*) FILTER (WHERE event_type IN ('like', 'share')) AS engaged,
+           count(*) FILTER (WHERE k) AS k_events, count(*) FILTER (WHERE k AND event_type = 'view') AS k_views,
+           count(*) FILTER (WHERE k AND event_type IN ('like', 'share')) AS k_engaged
+    FROM (SELECT *, (epoch_us(row_time) // 300000000 - r.i) * 300000000 AS s,
+                 wm_us IS NULL OR (epoch_us(row_time) // 300000000 - r.i) * 300000000 + 900000000 > wm_us AS k
+          FROM marked, range(3) AS r(i))
+    WHERE content_id IS NOT NULL AND content_id <> '' GROUP BY ALL
+), affinity_windows AS (
+    SELECT m.user_id AS entity_id, 'affinity_' || u.category AS feature_name,
+           (epoch_us(m.row_time) // 3600000000 + 1) * 3600000000 AS end_us,
+           count(*) AS events,
+           count(*) FILTER (WHERE m.wm_us IS NULL OR (epoch_us(m.row_time) // 3600000000 + 1) * 3600000000 > m.wm_us)
+               AS k_events
+    FROM marked m JOIN upserted u ON m.content_id = u.content_id
+    WHERE m.user_id IS NOT NULL AND m.user_id <> '' AND u.category IS NOT NULL GROUP BY ALL
+), kept_full AS (
+    SELECT entity_id, 'click_rate' AS feature_name, end_us, k_events,
+           CASE WHEN k_events > 0 THEN java_double(k_clicks / k_events) END AS kept_value,
+           java_double(clicks / events) AS full_value, events - k_events AS lost_events FROM user_windows
+    UNION ALL
+    SELECT entity_id, 'avg_dwell_time', end_us, k_events,
+           CASE WHEN k_dwell_n > 0 THEN (sign(k_dwell_sum) * (abs(k_dwell_sum) // k_dwell_n))::BIGINT::VARCHAR END,
+           CASE WHEN dwell_n > 0 THEN (sign(dwell_sum) * (abs(dwell_sum) // dwell_n))::BIGINT::VARCHAR END,
+           events - k_events FROM user_windows
+    UNION ALL
+    SELECT entity_id, 'engagement_rate', end_us, k_events,
+           CASE WHEN k_events > 0 THEN java_double(CASE WHEN k_views = 0 THEN 0.0 ELSE k_engaged / k_views END) END,
+           java_double(CASE WHEN views = 0 THEN 0.0 ELSE engaged / views END), events - k_events
+    FROM content_windows_k
+    UNION ALL
+    SELECT entity_id, feature_name, end_us, k_events, CASE WHEN k_events > 0 THEN k_events::VARCHAR END,
+           events::VARCHAR, events - k_events FROM affinity_windows
+), closed AS (
+    SELECT entity_id, feature_name,
+           strftime(make_timestamp(end_us - 1000000), '%Y-%m-%dT%H:%M:%SZ') AS computed_at,
+           k_events, kept_value, full_value, lost_events
+    FROM kept_full, closing WHERE end_us <= closed_by
+)"""
+
+_KEPT_FULL_INPUTS = (_JAVA_DOUBLE + "WITH" + _INTERACTION_FIELDS + "," + _CHANGELOG + _LATE + _KEPT_FULL)
+
+# Feature records a record-at-a-time stream emits, late events left out.
+FEATURES_AFTER_LATE_DROPS_SQL = _KEPT_FULL_INPUTS + r"""
+SELECT entity_id, feature_name, computed_at, kept_value AS feature_value FROM closed WHERE k_events > 0"""
+
+# Closed windows that lost at least one event to lateness.
+LATE_DROP_SKEW_SQL = _KEPT_FULL_INPUTS + r"""
+SELECT entity_id, feature_name, computed_at, kept_value, full_value, lost_events::BIGINT AS lost_events
+FROM closed WHERE lost_events > 0"""
