@@ -652,3 +652,20 @@ SELECT entity_id, feature_name, computed_at, kept_value AS feature_value FROM cl
 LATE_DROP_SKEW_SQL = _KEPT_FULL_INPUTS + r"""
 SELECT entity_id, feature_name, computed_at, kept_value, full_value, lost_events::BIGINT AS lost_events
 FROM closed WHERE lost_events > 0"""
+
+# All feature records as keyed messages: key entity:feature, value a JSON object.
+ENCODED_FEATURE_RECORDS_SQL = ALL_FEATURES_SQL.replace(
+    "\nSELECT entity_id, 'click_rate' AS feature_name,",
+    ", records AS (\nSELECT entity_id, 'click_rate' AS feature_name,", 1) + r"""
+)
+SELECT encode(entity_id || ':' || feature_name) AS key,
+       encode(json_object('entity_id', entity_id, 'feature_name', feature_name,
+                          'feature_value', feature_value, 'computed_at', computed_at)::VARCHAR) AS value
+FROM records"""
+
+# The latest published metadata as keyed changelog messages.
+PUBLISHED_CONTENT_RECORDS_SQL = "WITH" + _CHANGELOG + r"""
+SELECT encode(content_id) AS key,
+       encode(json_object('content_id', content_id, 'category', category, 'creator_id', creator_id,
+                          'publish_timestamp', publish_timestamp)::VARCHAR) AS value
+FROM published"""
