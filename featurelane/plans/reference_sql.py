@@ -669,3 +669,15 @@ SELECT encode(content_id) AS key,
        encode(json_object('content_id', content_id, 'category', category, 'creator_id', creator_id,
                           'publish_timestamp', publish_timestamp)::VARCHAR) AS value
 FROM published"""
+
+# What the streaming feature job writes with the whole input present: every
+# closed window with the value of all its events, keyed entity:feature.
+_STREAM_RECORDS = r"""
+SELECT entity_id || ':' || feature_name AS key, entity_id, feature_name, full_value AS feature_value, computed_at
+FROM closed"""
+
+STREAM_FEATURE_JOB_SQL = _KEPT_FULL_INPUTS + _STREAM_RECORDS
+STREAM_USER_FEATURES_SQL = _KEPT_FULL_INPUTS + _STREAM_RECORDS + \
+    "\nWHERE feature_name IN ('click_rate', 'avg_dwell_time')"
+STREAM_ENGAGEMENT_RATE_SQL = _KEPT_FULL_INPUTS + _STREAM_RECORDS + "\nWHERE feature_name = 'engagement_rate'"
+STREAM_CATEGORY_AFFINITY_SQL = _KEPT_FULL_INPUTS + _STREAM_RECORDS + "\nWHERE feature_name LIKE 'affinity\\_%' ESCAPE '\\'"
