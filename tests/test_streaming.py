@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 import time
@@ -158,3 +159,18 @@ def test_serving_job_reads_the_feature_jobs_log(spark):
     expected = store.latest_state(decode.decode_feature_log(log.drop("batch_id")))
     assert sorted(served.collect()) == sorted(expected.collect())
     assert served.count() == log.select("key").distinct().count()
+
+
+def test_health_progress_accounts_for_every_event(spark):
+    from featurelane.plans import inputs, streams
+    from .conftest import data_dir
+    base = data_dir("sf0.001")
+    progress = streams.stream_health_progress(spark, base).collect()
+    events = inputs.events(spark, base)
+    records = inputs.log(spark, base, inputs.INTERACTION_LOG).select("partition", "offset").distinct().count()
+    # the user and the engagement aggregations each read every decoded record once
+    assert sum(r.input_rows for r in progress) == 2 * records
+    latest = events.agg(F.max("row_time")).first()[0]
+    last = max(progress, key=lambda r: r.batch_id)
+    assert last.watermark == latest - datetime.timedelta(seconds=30)
+    assert all(r.rows_dropped_by_watermark == 0 for r in progress)      # everything arrived in one batch
