@@ -681,3 +681,19 @@ STREAM_USER_FEATURES_SQL = _KEPT_FULL_INPUTS + _STREAM_RECORDS + \
     "\nWHERE feature_name IN ('click_rate', 'avg_dwell_time')"
 STREAM_ENGAGEMENT_RATE_SQL = _KEPT_FULL_INPUTS + _STREAM_RECORDS + "\nWHERE feature_name = 'engagement_rate'"
 STREAM_CATEGORY_AFFINITY_SQL = _KEPT_FULL_INPUTS + _STREAM_RECORDS + "\nWHERE feature_name LIKE 'affinity\\_%' ESCAPE '\\'"
+
+# Delay from window close to receipt per feature name, with percentiles taken
+# as values of the data (the lower value at the quantile's rank). These are
+# exact; the query's approximate percentiles equal them while a feature has
+# fewer records than the approximation's accuracy, and stay within its rank
+# error beyond that.
+EMISSION_DELAY_BY_FEATURE_SQL = "WITH" + _FEATURE_LOG + r""", delays AS (
+    SELECT feature_name,
+           (epoch_us(received_at) - epoch_us(try_strptime(computed_at, '%Y-%m-%dT%H:%M:%SZ')) - 1000000) / 1000000.0 AS delay
+    FROM feature_records
+    WHERE regexp_full_match(computed_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+      AND try_strptime(computed_at, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
+)
+SELECT feature_name, count(*) AS records, min(delay) AS min_delay, max(delay) AS max_delay,
+       quantile_disc(delay, 0.5) AS p50_delay, quantile_disc(delay, 0.95) AS p95_delay
+FROM delays GROUP BY feature_name"""
