@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelane.llm.brown import score_texts, train_classes
 from featurelane.llm.langid import identify_languages, language_sample, train_languages
 from featurelane.llm.minhash import near_duplicates
 from featurelane.llm.mixing import with_rates
@@ -15,9 +16,13 @@ from featurelane.llm.quality import COUNTS, judge_quality, learn_rules
 from featurelane.llm.tables import fold, labelled_sample, table
 from featurelane.llm.toxicity import score_toxicity, train_toxicity
 from featurelane.llm.urlrules import judge_urls
+from featurelane.llm.vectors import near_duplicate_groups
+from featurelane.llm.warc import page_records, read_archives, write_archives
+from featurelane.session import new_work_dir
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+TOXICITY_TEXTS = 4_000      # of each label, at most about this many texts are learned from at once
 LABELLED_TEXTS = 10_000     # per label, at most about this many texts are learned from
 
 
@@ -59,7 +64,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
     labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    model = train_toxicity(labelled_sample(docs, labels, LABELLED_TEXTS))
+    model = train_toxicity(labelled_sample(docs, labels, TOXICITY_TEXTS))
     return (score_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= 0.5).cast("int").alias("predicted")))
@@ -76,3 +81,30 @@ def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return with_rates(docs, language_sample(docs, LABELLED_TEXTS // 10)).select(
         "doc_id", F.col("mix_words").alias("n_tokens"), F.col("mix_posterior").alias("membership"),
         F.col("mix_rate").alias("rate"), F.col("mix_copies").alias("copies"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives in shared storage and read every record back."""
+    path = new_work_dir(spark, "archives")
+    write_archives(page_records(table(spark, folder, "pages")), path)
+
+    def page_of(name: str):
+        return F.regexp_extract(name, "([0-9-]+)$", 1).try_cast("long")
+    return read_archives(spark, path).select(
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_of("refers_to").alias("refers_to"), "target_uri", "problem")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.9, and the one of each that is kept."""
+    return near_duplicate_groups(table(spark, folder, "embeddings"), 0.9)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a class bigram model learned from four of five folds."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 1
+    model, counts = train_classes(docs.where(~held_out))
+    return (score_texts(docs, model, counts).withColumn("held_out", held_out)
+            .withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+            .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
