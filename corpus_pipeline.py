@@ -14,7 +14,7 @@ from featurelane.llm.minhash import near_duplicates
 from featurelane.llm.mixing import mixed, with_rates
 from featurelane.llm.packing import pack_documents
 from featurelane.llm.quality import judge_quality, learn_rules
-from featurelane.llm.queries import LABELLED_TEXTS, tokenizer_file
+from featurelane.llm.queries import LABELLED_TEXTS, TOXICITY_TEXTS, tokenizer_file
 from featurelane.llm.tables import labelled_sample, table
 from featurelane.llm.toxicity import score_toxicity, train_toxicity
 from featurelane.session import new_work_dir
@@ -23,7 +23,7 @@ from featurelane.session import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from all labels, doesn't find toxic."""
     labels = table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = train_toxicity(labelled_sample(docs, labels, LABELLED_TEXTS))
+    model = train_toxicity(labelled_sample(docs, labels, TOXICITY_TEXTS))
     return score_toxicity(docs, model).where("toxicity < 0.5").drop("toxicity")
 
 

@@ -95,7 +95,7 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     """
     sample = labelled.where("label in (0, 1) and text is not null").select("text", F.col("label").cast("int"))
     found = sample.mapInArrow(_featurised, "label int, features array<int>").toArrow()
-    features = [np.asarray(x.values, dtype=np.int64) for x in found.column("features")]
+    features = [x.values.to_numpy() for x in found.column("features")]
     order = sorted(range(len(features)), key=lambda k: zlib.crc32(features[k].tobytes()))
     labels = found.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:
