@@ -26,7 +26,7 @@ from featurelane.llm.words import small_batches, text_buffers, word_hashes, word
 
 FREQUENT = 1000         # most words that are a unit of their own
 ENDINGS = 256           # units for the rest, by their last two bytes
-CLASSES = 48
+CLASSES = 48            # for corpora of millions of words; short texts call for fewer
 DISCOUNT = 0.6          # tokens per distinct rare word that are set aside for words never seen
 MOST_WORDS = 400_000    # words counted in a task before they are passed on
 
@@ -129,7 +129,7 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 6) -> np.nda
             table[old] -= row
             table[:, old] -= column
             table[old, old] -= own
-            left, right = table.sum(axis=1), table.sum(axis=0)
+            left, right = table.sum(axis=1) + column, table.sum(axis=0) + row
             gain = (worth(table + row) - worth(table)).sum(axis=1) + (worth(table.T + column) - worth(table.T)).sum(axis=1)
             corner = np.diag(table)
             gain += (worth(corner + row + column + own) - worth(corner + row) - worth(corner + column) + worth(corner))
@@ -173,7 +173,7 @@ class ClassModel:
         return int(self.seen.sum())
 
 
-def train_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
+def train_classes(texts: DataFrame, classes: int = CLASSES) -> tuple[ClassModel, DataFrame]:
     """Learn from all of ``texts`` (text). Returns the model and the counts (word, n) of all words.
 
     The end mark isn't a row of the counts. Without any text all words are unknown.
@@ -186,8 +186,8 @@ def train_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     found = texts.mapInArrow(_neighbours(units), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     pairs = pairs.reshape(units.count, units.count)
-    member = exchange_classes(pairs, CLASSES)
-    one = np.eye(CLASSES)[member]
+    member = exchange_classes(pairs, classes)
+    one = np.eye(classes)[member]
     table = one.T @ pairs @ one + 0.1
     seen = pairs.sum(axis=0)
     rare = np.arange(units.count) >= len(units.frequent)
@@ -211,7 +211,7 @@ def _common_part(shared):
             n = np.diff(bounds)
             owner = np.repeat(np.arange(len(n)), n)
             group = model.member[unit]
-            before = np.concatenate([[CLASSES - 1], group[:-1]])
+            before = np.concatenate([[model.member[-1]], group[:-1]])
             common = model.units.common(unit)
             score = model.onward[before, group] + np.where(common, model.emission[unit], 0)
             yield pa.record_batch({

@@ -115,7 +115,7 @@ def count_phrases(model: LanguageModel, codes: np.ndarray, bounds: np.ndarray) -
     moves, width = model.moves.ravel(), model.moves.shape[1]
     roots = model.roots[:, None]
     state = np.repeat(roots, len(owner), axis=1)
-    phrases = np.ones(state.shape, dtype=np.int32)
+    phrases = np.zeros(state.shape, dtype=np.int32)
     alive = np.searchsorted(-length, -np.arange(PARSE_LENGTH), side="left")
     for k in range(PARSE_LENGTH):
         n = int(alive[k])
@@ -124,7 +124,8 @@ def count_phrases(model: LanguageModel, codes: np.ndarray, bounds: np.ndarray) -
         letter = codes[start[:n] + k]
         onward = moves[state[:, :n] * width + letter]
         ends = onward < 0
-        phrases[:, :n] += ends
+        # No move leads back to the root, so a parse stands there only where a phrase begins.
+        phrases[:, :n] += ends | (state[:, :n] == roots)
         again = moves[roots * width + letter]
         state[:, :n] = np.where(ends, np.where(again < 0, roots, again), onward)
     return np.stack([np.bincount(owner, row, len(sizes)) for row in phrases], axis=1)

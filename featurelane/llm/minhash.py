@@ -47,7 +47,7 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     code = np.zeros(len(h), dtype=np.uint64)
     for k in range(size):
         later = np.zeros(len(h), dtype=np.uint64)
-        later[:len(h) - k] = h[k:]
+        later[:max(0, len(h) - k)] = h[k:]
         later[place + k >= n[owner]] = 0
         code = mixed(code + later + np.uint64(k + 1))
     kept = (place == 0) | (place + size <= n[owner])
