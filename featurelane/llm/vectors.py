@@ -24,7 +24,7 @@ from featurelane.llm.tables import saved, spread_hash
 CELL = 4000             # vectors per cell aimed at
 MOST_CELLS = 4096
 SAMPLED_PER_CELL = 20   # vectors per cell that centroids are fitted on
-BLOCK = 2000            # vectors in a block
+BLOCK = 4000            # vectors in a block
 SLACK = 1e-9
 
 
@@ -79,6 +79,20 @@ def _visits(centroids: np.ndarray, cosine: float):
     return run
 
 
+def _near(left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
+    """Which rows of ``left`` and ``right`` have at least this cosine, exact to double precision.
+
+    Single precision decides all pairs but those at the very border.
+    """
+    rough = left.astype(np.float32) @ right.astype(np.float32).T
+    near = rough >= cosine
+    a, b = np.nonzero(np.abs(rough - cosine) < 1e-4)
+    for k in range(0, len(a), 50_000):
+        x, y = a[k:k + 50_000], b[k:k + 50_000]
+        near[x, y] = np.einsum("ij,ij->i", left[x], right[y]) >= cosine
+    return near
+
+
 def _compare(cosine: float):
     """Links of one pair of blocks of a cell: counts by vector, and pairs that join the linked ones.
 
@@ -87,8 +101,7 @@ def _compare(cosine: float):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         low, high = rows["pair"].iloc[0]["low"], rows["pair"].iloc[0]["high"]
         rows = rows.sort_values("id")
-        ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-        home, block = rows["resident"].to_numpy(), rows["block"].to_numpy()
+        ids, copies, block = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["block"].to_numpy()
         units = np.frombuffer(b"".join(rows["unit"]), dtype="<f8").reshape(len(rows), -1)
         links = np.zeros(len(rows), dtype=np.int64)
         joined = np.arange(len(rows))
@@ -96,20 +109,14 @@ def _compare(cosine: float):
         right = left if low == high else np.flatnonzero(block == high)
         for start in range(0, len(left), 500):
             one = left[start:start + 500]
-            near = units[one] @ units[right].T >= cosine
-            near &= home[one][:, None] | home[right][None, :]
-            near &= one[:, None] != right[None, :]
+            near = _near(units[one], units[right], cosine) & (one[:, None] != right[None, :])
             links[one] += near @ copies[right]
             if low != high:
                 links[right] += near.T @ copies[one]
-            a, b = np.nonzero(near)
-            # Each vector keeps its first partner, and partners of one vector are joined through it.
-            for x, y in zip(one[a].tolist(), right[b].tolist()):
-                while joined[x] != x:
-                    joined[x] = x = joined[joined[x]]
-                while joined[y] != y:
-                    joined[y] = y = joined[joined[y]]
-                joined[max(x, y)] = min(x, y)
+            for k in np.flatnonzero(near.any(axis=1)):
+                groups = np.unique(joined[np.append(right[near[k]], one[k])])
+                if len(groups) > 1:
+                    joined[np.isin(joined, groups)] = groups[0]
         found = links > 0
         return pd.DataFrame({"a": ids[found], "b": ids[joined[found]], "links": links[found]})
     return run
@@ -156,10 +163,17 @@ def _links_of_width(classes: DataFrame, n: int, cosine: float) -> DataFrame:
     centroids = fit_cells(units, cells)
     placed = saved(classes.select("id", "copies", "unit").mapInArrow(
         _visits(centroids, cosine), "id long, copies long, cell int, resident boolean, unit binary"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocked = placed.join(F.broadcast(sizes), "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    sizes = placed.groupBy("cell").agg(*[
+        F.ceil(F.count_if(who) / BLOCK).cast("int").alias(name)
+        for who, name in ((F.col("resident"), "own_blocks"), (~F.col("resident"), "visiting_blocks"))])
+    # Residents' blocks come first. They meet every block of the cell; visitors' blocks meet only them.
+    dealt = F.xxhash64("id")
+    blocked = (placed.join(F.broadcast(sizes.where("own_blocks > 0")), "cell")
+               .withColumn("block", F.when(F.col("resident"), F.pmod(dealt, "own_blocks"))
+                           .otherwise(F.col("own_blocks") + F.pmod(dealt, F.greatest("visiting_blocks", F.lit(1)))).cast("int"))
+               .withColumn("met", F.col("own_blocks") + F.when(F.col("resident"), F.col("visiting_blocks")).otherwise(0)))
     own = F.col("block")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+    pairs = F.transform(F.sequence(F.lit(0), F.col("met") - 1),
                         lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    return (blocked.withColumn("pair", F.explode(pairs)).drop("blocks")
+    return (blocked.select("cell", F.explode(pairs).alias("pair"), "id", "copies", "block", "unit")
             .groupBy("cell", "pair").applyInPandas(_compare(cosine), "a long, b long, links long"))
