@@ -25,9 +25,12 @@ def json_document(text: Column) -> Column:
 
     ``try_parse_json`` rejects repeated member names but stops reading after
     the first value, so the text is wrapped in ``[...]``: trailing content then
-    becomes a second element or a syntax error.
+    becomes a second element or a syntax error. A ``]`` in the text could close
+    the array early; such a text must also parse as the value of a member.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(~F.contains(text, F.lit("]")) | member.isNotNull(), wrapped)
 
 
 def json_object(text: Column, document: Column | None = None) -> Column:

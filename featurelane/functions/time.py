@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event times are ISO-8601 UTC instants: date, 'T', time, optional fraction, 'Z'.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
-ISO_INSTANT_SECONDS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+# They end with \z because $ would also match before a final line feed.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z"
+ISO_INSTANT_SECONDS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 _MICROS = 1_000_000
 
@@ -52,11 +53,6 @@ def window_label(window_end: Column) -> Column:
     return utc_text(window_end - F.expr("INTERVAL 1 SECOND"))
 
 
-def label_to_end(label: Column) -> Column:
-    """The window end a label stands for (label plus one second); null if malformed."""
-    return parse_instant(label, allow_fraction=False) + F.expr("INTERVAL 1 SECOND")
-
-
 def floor_time(ts: Column, seconds: int) -> Column:
     """Round down to a multiple of ``seconds`` since the epoch."""
     micros = F.unix_micros(ts)

@@ -21,8 +21,9 @@ stream already reading the log may see such a batch twice, as from any
 at-least-once log, and the readers' last-write-wins reductions absorb it.
 
 Table jobs (content snapshot, serving state, per-window dedupe, latest event
-time) keep their result as streaming aggregation state and rewrite their
-table from it in complete mode each trigger; old keys are never dropped.
+time) keep their result as streaming aggregation state and publish a new version
+of their table from it each trigger; old keys are never dropped, and readers only
+see complete versions (``featurelane.streaming.keyed``).
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ from featurelane.operators import store
 from featurelane.sources import decode
 from featurelane.sources.decode import EVENT_COLUMNS
 from featurelane.sources.logs import RECORD_ID, stream_log
+from featurelane.streaming.keyed import publish, read_published
 
 WATERMARK_DELAY = "30 seconds"
 LOG_PARTITIONS = 16
@@ -82,13 +84,6 @@ def record_stream(spark: SparkSession, interactions: str, max_files_per_trigger:
     return decode.interaction_records(raw).dropDuplicates(RECORD_ID)
 
 
-def event_stream(spark: SparkSession, interactions: str, max_files_per_trigger: int | None = None,
-                 spread_to: int | None = None) -> DataFrame:
-    """Decoded events, one per distinct record, as a stream."""
-    return record_stream(spark, interactions, max_files_per_trigger, spread_to).where(
-        F.col("reason").isNull()).select(*EVENT_COLUMNS)
-
-
 RECORD_FIELDS = [("partition", "int"), ("offset", "bigint"), ("log_time", "timestamp"), ("value", "binary"),
                  ("user_id", "string"), ("content_id", "string"), ("event_type", "string"),
                  ("dwell_time_ms", "int"), ("event_time", "string"), ("row_time", "timestamp"), ("reason", "string")]
@@ -196,7 +191,7 @@ def start_feature_job(spark: SparkSession, records_table: str, feature_log: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            snapshot = read_table(spark, snapshot_table, SNAPSHOT_SCHEMA) if affinity else \
+            snapshot = read_published(spark, snapshot_table, SNAPSHOT_SCHEMA) if affinity else \
                 spark.createDataFrame([], SNAPSHOT_SCHEMA)
             records = finish_partials(batch, snapshot)
             messages = as_log_messages(encode_ops.encode_feature_records(records), batch_id)
@@ -215,11 +210,14 @@ def start_feature_pipeline(spark: SparkSession, interactions: str, changelog: st
 
     Tables and checkpoints live under ``work``. With ``available_now`` the
     stages run one after another over everything present and stop; otherwise
-    all three run continuously.
+    all three run continuously, after a first snapshot of the metadata present.
     """
     snapshot, records = f"{work}/content_snapshot", f"{work}/decoded_records"
     starts = []
     if features.get("affinity", True):
+        if not available_now:
+            first = start_content_snapshot(spark, changelog, snapshot, f"{work}/checkpoints/snapshot", True, None, spread_to)
+            first.awaitTermination()
         starts.append(lambda: start_content_snapshot(spark, changelog, snapshot, f"{work}/checkpoints/snapshot",
                                                      available_now, None, spread_to))
     starts.append(lambda: start_record_stage(spark, interactions, records, f"{work}/checkpoints/records",
@@ -275,7 +273,7 @@ def start_decode_job(spark: SparkSession, interactions: str, events_table: str,
 
 def _table_writer(table: str, finish: Callable[[DataFrame], DataFrame] | None = None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (finish(batch) if finish else batch).write.mode("overwrite").parquet(table)
+        publish(finish(batch) if finish else batch, table, batch_id)
     return write_batch
 
 

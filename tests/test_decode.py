@@ -18,6 +18,10 @@ INTERACTIONS = [
     (0, 5, '{"user_id": "u", "user_id": "v", "timestamp": "2024-05-06T10:00:00Z"}', "bad_json"),  # repeated member
     (0, 6, '{"timestamp": "2024-05-06T10:00:00Z"} trailing', "bad_json"),
     (0, 7, '[{"timestamp": "2024-05-06T10:00:00Z"}]', "bad_json"),
+    (0, 70, '{"timestamp": "2024-05-06T10:00:00Z"}]garbage', "bad_json"),   # closes an array that isn't there
+    (0, 71, '{"timestamp": "2024-05-06T10:00:00Z"}],{"a": 1}', "bad_json"),
+    (0, 72, '{"user_id": "a]b", "timestamp": "2024-05-06T10:00:00Z"}', None),
+    (0, 73, '{"timestamp": "2024-05-06T10:00:00Z\\n"}', "bad_timestamp"),   # ends in a line feed
     (0, 8, GOOD % "2024-05-06T10:00:00+00:00", "bad_timestamp"),
     (0, 9, GOOD % "2024-05-06 10:00:00", "bad_timestamp"),
     (0, 10, GOOD % "n/a", "bad_timestamp"),

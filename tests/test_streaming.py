@@ -13,6 +13,7 @@ from featurelane.operators import metadata as meta
 from featurelane.operators import store
 from featurelane.sources import decode
 from featurelane.streaming import jobs
+from featurelane.streaming.keyed import read_published
 
 from .helpers import GOLDEN_FEATURES, GOLDEN_METADATA, golden_interactions, log_df, write_log_file
 
@@ -112,8 +113,8 @@ def test_table_jobs_equal_batch(spark):
         q = start(spark, f"{work}/fl", f"{work}/{table}", f"{work}/ck_{table}", max_files_per_trigger=1)
         q.awaitTermination()
     batch = decode.decode_feature_log(log_df(spark, recs))
-    assert sorted(spark.read.parquet(f"{work}/serving").collect()) == sorted(store.latest_state(batch).collect())
-    assert sorted(spark.read.parquet(f"{work}/dedupe").collect()) == sorted(
+    assert sorted(read_published(spark, f"{work}/serving", "none int").collect()) == sorted(store.latest_state(batch).collect())
+    assert sorted(read_published(spark, f"{work}/dedupe", "none int").collect()) == sorted(
         store.last_write_per_window(batch).collect())
 
 
@@ -140,7 +141,7 @@ def test_latest_event_time_keeps_running_maximum(spark):
     write_log_file(f"{work}/in/b.parquet", rows[:-1], mtime=time.time() - 50)
     q = jobs.start_latest_event_time(spark, f"{work}/in", f"{work}/t", f"{work}/ck", max_files_per_trigger=1)
     q.awaitTermination()
-    value = spark.read.parquet(f"{work}/t").first().latest_event_ts
+    value = read_published(spark, f"{work}/t", "none int").first().latest_event_ts
     assert value == 1704114000000          # 2024-01-01T13:00:00Z
 
 
@@ -155,7 +156,7 @@ def test_serving_job_reads_the_feature_jobs_log(spark):
     assert log.groupBy("key").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0
     q = jobs.start_serving_job(spark, f"{work}/log", f"{work}/serving", f"{work}/ck_serving")
     q.awaitTermination()
-    served = spark.read.parquet(f"{work}/serving")
+    served = read_published(spark, f"{work}/serving", "none int")
     expected = store.latest_state(decode.decode_feature_log(log.drop("batch_id")))
     assert sorted(served.collect()) == sorted(expected.collect())
     assert served.count() == log.select("key").distinct().count()
