@@ -1,63 +1,68 @@
-"""Running maxima in a global order, computed without one task seeing all rows.
+"""Running maxima and totals in a global order, computed without one task seeing all rows.
 
 A watermark is the greatest event time among all earlier arrivals: a prefix
 maximum over the whole log. An unpartitioned window would move every row to
-one task. Instead the order's leading time column is cut into buckets of
-about equal row counts at approximate quantiles (a sampled action that
-returns only the bucket bounds), then
+one task. Instead the rows are cut into ranges of the full order, ties
+included, so that a burst with one append time spreads over several ranges.
+They are written once with the number of their range, then
 
-1. each bucket's maximum is aggregated (one row per bucket),
-2. a prefix over those few rows gives the maximum of all earlier buckets,
-   broadcast back, its size fixed by the number of buckets, and
-3. a window per bucket finishes the prefix inside the bucket.
-
-Buckets hold similar row counts even when arrivals burst, because the cut
-points come from the data's own distribution.
+1. each range's maximum or total is aggregated (one row per range),
+2. a prefix over those few rows gives the value of all earlier ranges,
+   broadcast back, its size fixed by the number of ranges, and
+3. a window per range finishes the prefix inside the range.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from featurelane.session import checkpoint_root
+
 
 def default_buckets(df: DataFrame) -> int:
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(16, 4 * partitions)
 
 
+def in_ranges(df: DataFrame, order: list[str], buckets: int) -> DataFrame:
+    """``df`` written once with ``_bucket``, the number of each row's range of ``order``."""
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
+def _prefix(df: DataFrame, order: list[str], value_col: str, fold: Callable[[Column], Column],
+            inclusive: bool, buckets: int | None) -> DataFrame:
+    """Add ``_within`` and ``_before``: the folded value of earlier rows inside and before each row's range."""
+    ranged = in_ranges(df, order, buckets or default_buckets(df))
+    earlier = ranged.groupBy("_bucket").agg(fold(F.col(value_col)).alias("_folded")).select(
+        "_bucket", fold(F.col("_folded")).over(
+            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    out = ranged.withColumn("_within", fold(F.col(value_col)).over(within))
+    return out.join(F.broadcast(earlier), "_bucket", "left").drop("_bucket")
+
+
 def prior_maximum(df: DataFrame, time_col: str, tie_cols: list[str], value_col: str,
-                  out_col: str, inclusive: bool = False, buckets: int | None = None,
-                  relative_error: float = 0.001) -> DataFrame:
+                  out_col: str, inclusive: bool = False, buckets: int | None = None) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over rows ordered before each row.
 
     The order is ``(time_col, *tie_cols)``, which should be unique per row.
     With ``inclusive`` the row itself counts. Rows with a null value add
     nothing; the result is null when no earlier row has a value.
     """
-    n = buckets or default_buckets(df)
-    key = F.unix_micros(F.col(time_col)).cast("double")
-    keyed = df.withColumn("_order_key", key)
-    cuts = keyed.approxQuantile("_order_key", [i / n for i in range(1, n)], relative_error) if n > 1 else []
-    inner = sorted({c for c in cuts if c is not None})
-    if inner:
-        bucketed = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="_order_key",
-                              outputCol="_bucket", handleInvalid="keep").transform(keyed)
-    else:
-        bucketed = keyed.withColumn("_bucket", F.lit(0.0))
-
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))
-    earlier = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)).alias("_before_bucket"))
-
-    frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy("_bucket").orderBy(time_col, *tie_cols).rowsBetween(
-        Window.unboundedPreceding, frame_end)
-    out = bucketed.withColumn("_within", F.max(value_col).over(within))
-    out = out.join(F.broadcast(earlier), "_bucket", "left")
-    return out.withColumn(out_col, F.greatest("_within", "_before_bucket")).drop(
-        "_order_key", "_bucket", "_within", "_before_bucket")
+    out = _prefix(df, [time_col, *tie_cols], value_col, F.max, inclusive, buckets)
+    return out.withColumn(out_col, F.greatest("_within", "_before")).drop("_within", "_before")
+
+
+def running_total(df: DataFrame, time_col: str, tie_cols: list[str], value_col: str,
+                  out_col: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over each row and all rows ordered before it."""
+    out = _prefix(df, [time_col, *tie_cols], value_col, F.sum, True, buckets)
+    total = F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
+    return out.withColumn(out_col, total).drop("_within", "_before")

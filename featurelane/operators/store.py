@@ -45,6 +45,11 @@ def latest_state(records: DataFrame) -> DataFrame:
     return last.select(*STATE_KEY, "r.feature_value", "r.computed_at", "r.received_at")
 
 
+def state_as_of(records: DataFrame, as_of: Column) -> DataFrame:
+    """The whole latest state as it stood at ``as_of``, from what had been received by then."""
+    return latest_state(records.where(F.col("received_at") <= as_of))
+
+
 def entity_feature_map(state: DataFrame) -> DataFrame:
     """One row per entity holding its latest features in a map.
 
@@ -102,7 +107,7 @@ def lookup_as_of(requests: DataFrame, records: DataFrame, bucket_seconds: int =
         "entity_id", "feature_name", "feature_value", "computed_at",
         F.col("received_at").alias("valid_from"), "valid_to")
     joined = point_in_interval_join(req, spans, ["entity_id"], "requested_at", "valid_from",
-                                    "valid_to", bucket_seconds)
+                                    "valid_to", bucket_seconds, series=["feature_name"])
     return joined.select("request_id", "entity_id", "feature_name", "feature_value", "computed_at",
                          seconds_between(F.col("requested_at"), F.col("valid_from")).alias("age_seconds"))
 

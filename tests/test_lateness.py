@@ -6,9 +6,10 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurelane.operators import lateness
-from featurelane.operators.ordered import prior_maximum
+from featurelane.operators.ordered import in_ranges, prior_maximum, running_total
 from featurelane.sources import decode
 
 from .helpers import event, golden_interactions, log_df, ts
@@ -61,6 +62,14 @@ def test_prior_maximum_inclusive(spark):
     assert got == {0: 5, 1: 5, 2: 5, 3: 9, 4: 9, 5: 9, 6: 9}
 
 
+def test_equal_append_times_spread_over_ranges(spark):
+    burst = spark.range(4000).select(F.lit("2024-01-01").cast("timestamp").alias("t"), F.col("id").alias("k"))
+    sizes = [r["count"] for r in in_ranges(burst, ["t", "k"], 8).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1500
+    totals = running_total(burst.withColumn("n", F.lit(1)), "t", ["k"], "n", "total", buckets=8)
+    assert totals.where("total <> k + 1").count() == 0
+
+
 def test_counts_laws(spark):
     events = decode.decode_interactions(log_df(spark, random_log(5)))
     c = lateness.late_drop_counts(lateness.late_events(events)).first()

@@ -90,3 +90,13 @@ def test_enrich_as_of_matches_brute_force(spark):
         if hits:
             expected[(e.partition, e.offset)] = (hits[0].category, hits[0].offset)
     assert got == expected and expected
+
+
+def test_enrich_as_of_reaches_far_future_events(spark):
+    cl_rows = [(0, i, "2024-01-01 08:00:00", f"c{i}", record(f"c{i}", "a", None)) for i in range(20)]
+    far = {**event("u", "c3", "view", 1, "10:00:00"), "timestamp": "9998-01-01T00:00:00Z"}
+    ev_rows = [(1, 0, "2024-01-02 00:00:00", None, far),
+               (1, 1, "2024-01-02 00:00:00", None, event("u", "c4", "view", 1, "07:00:00"))]      # before any version
+    joined = meta.enrich_as_of(decode.decode_interactions(log_df(spark, ev_rows)),
+                               meta.versions(decode.decode_changelog(log_df(spark, cl_rows)))).select("offset", "version_offset")
+    assert [tuple(r) for r in joined.collect()] == [(0, 3)]
