@@ -68,3 +68,8 @@ def ceil_time(ts: Column, seconds: int) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(_MICROS))
+
+
+def window_end(label: Column) -> Column:
+    """The end of the window that a label names, one second after it; null for any other text."""
+    return parse_instant(label, allow_fraction=False) + F.expr("INTERVAL 1 SECOND")

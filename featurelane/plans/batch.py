@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelane.functions.numbers import value_text
 from featurelane.functions.time import window_label
 from featurelane.operators import audit as audit_ops
 from featurelane.operators import encode as encode_ops
@@ -183,6 +184,11 @@ def latest_feature_state(spark: SparkSession, base: str) -> DataFrame:
     return store.latest_state(inp.feature_records(spark, base, distinct=False))
 
 
+def serving_state_as_of(spark: SparkSession, base: str, as_of: str | Column = "2024-05-08T00:00:00Z") -> DataFrame:
+    """The serving table as it stood at ``as_of``, to reproduce a model's inputs."""
+    return store.state_as_of(inp.feature_records(spark, base, distinct=False), inp.instant(as_of, None))
+
+
 def entity_feature_map(spark: SparkSession, base: str) -> DataFrame:
     """One row per entity with all its latest features in a map."""
     return store.entity_feature_map(latest_feature_state(spark, base))
@@ -286,6 +292,11 @@ def health_monitor(spark: SparkSession, base: str, now: str | Column | None = No
         age("engagement_rate").alias("engagement_rate_age_seconds"))
 
 
+def watermark_stalls(spark: SparkSession, base: str) -> DataFrame:
+    """Spells of a standing watermark with the events that arrived meanwhile: stuck, or idle input."""
+    return mon.watermark_stalls(inp.operator_metrics(spark, base), inp.events(spark, base))
+
+
 # ---------------------------------------------------------------- lateness
 
 
@@ -355,3 +366,17 @@ def skew_by_feature(spark: SparkSession, base: str) -> DataFrame:
 def missing_stream_features(spark: SparkSession, base: str) -> DataFrame:
     """Batch feature windows the stream never wrote."""
     return audit_ops.missing_in_stream(feature_log_dedupe(spark, base), audit_batch_side(spark, base))
+
+
+def feature_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Entities per feature and window in stream and batch, to find windows the stream never emits."""
+    return audit_ops.coverage(feature_log_dedupe(spark, base), audit_batch_side(spark, base))
+
+
+def skew_causes(spark: SparkSession, base: str) -> DataFrame:
+    """Feature windows that are still open, lost late events or saw their metadata change."""
+    events = inp.events(spark, base, materialize=True)
+    kept_full = late_ops.kept_and_full(events, content_latest_published(spark, base), closed_only=False)
+    as_of = feat.category_affinity(meta.enrich_as_of(events, content_versions(spark, base)))
+    return audit_ops.causes(kept_full, as_of.withColumn("feature_value", value_text(F.col("affinity"))),
+                            late_ops.closed_by(events))

@@ -3,6 +3,9 @@
 * ``run_backfill``   -- recompute all four features over the full history and
   write them as a feature table (replacing the previous run), with a
   quarantine of undecodable events.
+* ``run_merge``      -- batch values of finished history and newer streamed windows
+  as one feature table.
+* ``run_repair``     -- corrections where the serving state departs from batch.
 * ``run_skew_audit`` -- read the three logs, recompute the features and compare
   them with the streamed feature log, writing the audit and its summary.
 
@@ -25,6 +28,8 @@ from featurelane.operators import features as feat
 from featurelane.operators import logstats
 from featurelane.operators import metadata as meta
 from featurelane.operators import store
+from featurelane.operators.encode import encode_feature_records
+from featurelane.operators.lateness import closed_by
 from featurelane.plans import inputs as inp
 from featurelane.session import build_session, new_work_dir
 from featurelane.sources import decode
@@ -98,6 +103,50 @@ def run_skew_audit(spark: SparkSession, interactions: str, changelog: str, featu
     return written, spark.read.parquet(f"{output}/summary")
 
 
+def run_merge(spark: SparkSession, interactions: str, changelog: str, feature_log: str, output: str,
+              cutoff: str, work: str | None = None) -> DataFrame:
+    """Write one feature table: batch values of windows ending by ``cutoff``, streamed ones after it.
+
+    The table at ``output`` is replaced.
+    """
+    events, _ = decode_once(spark, interactions, work or new_work_dir(spark, "merge"))
+    cl = decode.decode_changelog(read_log(spark, changelog), distinct=False)
+    stream = store.last_write_per_window(decode.decode_feature_log(read_log(spark, feature_log), distinct=False))
+    merged = audit_ops.merged_history(feat.to_records(batch_feature_values(events, cl)), stream,
+                                      F.lit(cutoff).cast("timestamp"))
+    merged.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
+def run_repair(spark: SparkSession, interactions: str, changelog: str, feature_log: str, output: str,
+               work: str | None = None) -> DataFrame:
+    """Find where the serving state departs from the batch values and write the corrections.
+
+    ``output/corrections`` lists them with the state they replace; ``output/messages`` holds
+    them as keyed feature-log records, ready to append.
+    """
+    events, _ = decode_once(spark, interactions, work or new_work_dir(spark, "repair"))
+    cl = decode.decode_changelog(read_log(spark, changelog), distinct=False)
+    state = store.latest_state(decode.decode_feature_log(read_log(spark, feature_log), distinct=False))
+    found = audit_ops.corrections(feat.to_records(batch_feature_values(events, cl)), state, closed_by(events))
+    found.write.mode("overwrite").parquet(f"{output}/corrections")
+    written = spark.read.parquet(f"{output}/corrections")
+    encode_feature_records(written).write.mode("overwrite").parquet(f"{output}/messages")
+    return written
+
+
+def hybrid_feature_job(spark: SparkSession, base: str, cutoff: str = "2024-05-08T00:00:00Z") -> DataFrame:
+    """Batch history and newer streamed windows in one table, into a fresh output folder."""
+    return run_merge(spark, f"{base}/{inp.INTERACTION_LOG}.parquet", f"{base}/{inp.CONTENT_CHANGELOG}.parquet",
+                     f"{base}/{inp.FEATURE_LOG}.parquet", f"{new_work_dir(spark, 'merge_output')}/features", cutoff)
+
+
+def serving_repair_job(spark: SparkSession, base: str) -> DataFrame:
+    """Corrections of the serving state, into a fresh output folder."""
+    return run_repair(spark, f"{base}/{inp.INTERACTION_LOG}.parquet", f"{base}/{inp.CONTENT_CHANGELOG}.parquet",
+                      f"{base}/{inp.FEATURE_LOG}.parquet", new_work_dir(spark, "repair_output"))
+
+
 def feature_backfill_job(spark: SparkSession, base: str) -> DataFrame:
     """The backfill job over a folder of landed tables, into a fresh output folder."""
     out = new_work_dir(spark, "backfill_output")
@@ -128,6 +177,12 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--changelog", required=True)
     a.add_argument("--feature-log", required=True)
     a.add_argument("--output", required=True)
+    m = sub.add_parser("merge", help="write batch history and newer streamed windows as one feature table")
+    m.add_argument("--cutoff", required=True, help="end of the last window taken from batch, e.g. 2024-05-08T00:00:00Z")
+    r = sub.add_parser("repair", help="write corrections of the serving state as feature-log records")
+    for p in (m, r):
+        for name in ("--interactions", "--changelog", "--feature-log", "--output"):
+            p.add_argument(name, required=True)
     f = sub.add_parser("stream-features", help="run the streaming feature job")
     f.add_argument("--interactions", required=True)
     f.add_argument("--changelog", required=True)
@@ -152,6 +207,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "audit":
         _, summary = run_skew_audit(spark, args.interactions, args.changelog, args.feature_log, args.output)
         summary.show(truncate=False)
+    elif args.job == "merge":
+        run_merge(spark, args.interactions, args.changelog, args.feature_log, args.output, args.cutoff)
+    elif args.job == "repair":
+        run_repair(spark, args.interactions, args.changelog, args.feature_log, args.output)
     else:
         from featurelane.streaming import jobs as stream_jobs
         from featurelane.streaming.progress import ProgressRecorder
