@@ -188,6 +188,7 @@ def main(argv: list[str] | None = None) -> int:
     f.add_argument("--changelog", required=True)
     f.add_argument("--feature-log", required=True)
     f.add_argument("--work", required=True, help="folder for the snapshot, decoded records and checkpoints")
+    f.add_argument("--max-files", type=int, help="interaction files per micro-batch, to take a backlog in steps")
     f.add_argument("--once", action="store_true", help="process what has landed, then stop")
     s = sub.add_parser("serve", help="keep the latest feature values in a serving table")
     s.add_argument("--feature-log", required=True)
@@ -215,17 +216,17 @@ def main(argv: list[str] | None = None) -> int:
         from featurelane.streaming import jobs as stream_jobs
         from featurelane.streaming.progress import ProgressRecorder
         if args.job == "stream-features":
-            recorder = ProgressRecorder()
+            recorder = ProgressRecorder(spark, f"{args.work}/progress")
             spark.streams.addListener(recorder)
             try:
-                stream_jobs.start_feature_pipeline(spark, args.interactions, args.changelog, args.feature_log,
-                                                   args.work, available_now=args.once)
+                queries = stream_jobs.start_feature_pipeline(spark, args.interactions, args.changelog, args.feature_log,
+                                                             args.work, args.once, args.max_files)
                 while spark.streams.active:
                     spark.streams.awaitAnyTermination()
                     spark.streams.resetTerminated()
+                recorder.wait_for(queries)
             finally:
                 spark.streams.removeListener(recorder)
-                recorder.table(spark).write.mode("append").parquet(f"{args.work}/progress")
             return 0
         elif args.job == "serve":
             stream_jobs.start_serving_job(spark, args.feature_log, args.table, args.checkpoint,

@@ -36,6 +36,7 @@ LOOKUP_REQUESTS_SCHEMA = T.StructType([
 ])
 
 RECORD_ID = ["partition", "offset"]
+DECODE_TASKS = "spark.featurelane.decodeTasks"
 
 
 def table_path(base: str, name: str) -> str:
@@ -43,22 +44,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
+def read_log(spark: SparkSession, log: str | DataFrame) -> DataFrame:
+    """A log with its fixed envelope, from landed Parquet files or a ready DataFrame.
 
-    Decoding JSON is the costly step; a log landed as one large file would
-    otherwise decode in a single task. A log landed as many files already
-    has enough splits and is left alone, so no shuffle is added at scale.
+    Decoding JSON is the costly step, and a log landed as one file with one row group
+    decodes in a single task. For such logs the setting ``spark.featurelane.decodeTasks``
+    deals the raw records to that many tasks; without it none are shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed log with its fixed envelope schema."""
-    return spread(spark.read.schema(LOG_SCHEMA).parquet(path))
+    df = log.select(*LOG_SCHEMA.names) if isinstance(log, DataFrame) else spark.read.schema(LOG_SCHEMA).parquet(log)
+    tasks = spark.conf.get(DECODE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_operator_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -71,15 +66,19 @@ def read_lookup_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOOKUP_REQUESTS_SCHEMA).parquet(path)
 
 
-def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+def stream_log(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None,
                spread_to: int | None = None) -> DataFrame:
     """Follow a landed log as a stream of new files, from the first file.
 
+    A ready streaming DataFrame with the log's columns, from any connector, is taken as it is.
     ``path`` may be a folder of Parquet files or a single Parquet file; a file
     is followed through its folder with a file-name filter. ``spread_to``
     round-robins each micro-batch over that many tasks before decoding, for
     landings whose files are few and large.
     """
+    if isinstance(path, DataFrame):
+        stream = path.select(*LOG_SCHEMA.names)
+        return stream.repartition(spread_to) if spread_to else stream
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -43,10 +43,11 @@ from featurelane.sources import decode
 from featurelane.sources.decode import EVENT_COLUMNS
 from featurelane.sources.logs import RECORD_ID, stream_log
 from featurelane.streaming.keyed import publish, read_published
+from featurelane.streaming.progress import EVENTS_TAKEN
 
 WATERMARK_DELAY = "30 seconds"
 LOG_PARTITIONS = 16
-_BATCH_OFFSET = 1 << 40
+_TASK_BITS, _ROW_BITS = 14, 28      # of an offset; the bits above them hold the micro-batch
 
 
 def as_log_messages(messages: DataFrame, batch_id: int, partitions: int = LOG_PARTITIONS) -> DataFrame:
@@ -54,15 +55,18 @@ def as_log_messages(messages: DataFrame, batch_id: int, partitions: int = LOG_PA
 
     The partition is a hash of the key, so all records of a key share one, as
     on a keyed log; offsets grow with the micro-batch (batch id in the high
-    bits, a unique id within the batch below it), and the timestamp is the
-    append time. Each log partition is written by one task.
+    bits, the writing task and its row below), and the timestamp is the
+    append time. The tasks that computed the messages write them, so their
+    number follows the data; more rows or tasks than an offset can tell apart
+    fail the batch rather than repeat an offset.
     """
-    if not 0 < partitions <= 128:
-        raise ValueError("a feature log has 1 to 128 partitions")
-    keyed = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    spread = keyed.repartition(partitions, "partition")
-    return spread.select(
-        "partition", (F.lit(batch_id * _BATCH_OFFSET) + F.monotonically_increasing_id()).alias("offset"),
+    numbered = messages.select("key", "value", F.monotonically_increasing_id().alias("_id"))
+    task, row = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    offset = F.lit(batch_id << (_TASK_BITS + _ROW_BITS)) + F.shiftleft(task, _ROW_BITS) + row
+    fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
+    return numbered.select(
+        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        F.when(fits, offset).otherwise(F.raise_error(F.lit("too many messages in one micro-batch"))).alias("offset"),
         F.current_timestamp().alias("timestamp"), "key", "value")
 
 
@@ -97,9 +101,13 @@ def start_record_stage(spark: SparkSession, interactions: str, records_table: st
 
     The Parquet sink commits each micro-batch atomically in its metadata log,
     so downstream streams read every record exactly once. Payload bytes are
-    kept only for rejected records.
+    kept only for rejected records. Each progress report carries the number of
+    usable events taken in and their latest time.
     """
-    records = record_stream(spark, interactions, max_files_per_trigger, spread_to)
+    usable = F.col("reason").isNull()
+    records = record_stream(spark, interactions, max_files_per_trigger, spread_to).observe(
+        EVENTS_TAKEN, F.count_if(usable).alias("events"),
+        F.max(F.when(usable, F.unix_millis("row_time"))).alias("latest_event_ts"))
     writer = (records.select(*[name for name, _ in RECORD_FIELDS])
               .writeStream.format("parquet").outputMode("append").option("path", records_table))
     return _start(writer, checkpoint, available_now)

@@ -31,6 +31,7 @@ def data_dir(name: str) -> str:
 def spark(tmp_path_factory):
     session = build_session(master="local[4]", conf={
         "spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false",
+        "spark.featurelane.decodeTasks": "4",
         "spark.sql.execution.arrow.pyspark.enabled": "true"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():

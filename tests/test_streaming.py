@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from featurelane.operators import metadata as meta
 from featurelane.operators import store
 from featurelane.sources import decode
+from featurelane.sources.logs import stream_log
 from featurelane.streaming import jobs
 from featurelane.streaming.keyed import read_published
 
@@ -175,3 +176,22 @@ def test_health_progress_accounts_for_every_event(spark):
     last = max(progress, key=lambda r: r.batch_id)
     assert last.watermark == latest - datetime.timedelta(seconds=30)
     assert all(r.rows_dropped_by_watermark == 0 for r in progress)      # everything arrived in one batch
+
+
+def test_progress_keeps_late_drops_across_restarts(spark):
+    from featurelane.streaming.progress import ProgressRecorder, read_progress, run_health
+    work = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{work}/in")
+    os.makedirs(f"{work}/meta")
+    write_log_file(f"{work}/meta/cl.parquet", GOLDEN_METADATA)
+    for files in ([0, 1, 2], [3, 4]):               # the second run starts with an event behind the watermark
+        stage_golden(f"{work}/in", files)
+        recorder = ProgressRecorder(spark, f"{work}/progress")
+        spark.streams.addListener(recorder)
+        live = stream_log(spark, f"{work}/in")      # a ready stream, as a connector gives it
+        recorder.wait_for(jobs.start_feature_pipeline(spark, live, f"{work}/meta", f"{work}/log", work))
+        spark.streams.removeListener(recorder)
+    health = run_health(read_progress(spark, f"{work}/progress"), 30_000).first()
+    assert health.events == len(golden_interactions(with_closer=True))
+    assert (health.latest_event_ts, health.watermark, health.watermark_lag) == (1704114000000, 1704113970000, 30.0)
+    assert health.late_events_dropped > 0
