@@ -1,9 +1,11 @@
 """Toxicity scores from a logistic regression trained with FTRL-proximal.
 
 Features are the hashed words, neighbouring word pairs and pairs with one word
-between them that occur in a text, each counted once. Training keeps a learning
-rate per coordinate and an L1 penalty, so that few weights differ from zero: the
-model is a short list of (feature, weight), small enough to broadcast.
+between them that occur in a text, each counted once. The first letters of a long
+word count as a word too, so that its inflected forms share what is learned.
+Training keeps a learning rate per coordinate and an L1 penalty, so that few
+weights differ from zero: the model is a short list of (feature, weight), small
+enough to broadcast.
 """
 
 from __future__ import annotations
@@ -21,13 +23,15 @@ from featurelane.llm.tables import schema_with
 from featurelane.llm.words import PUNCTUATION, pair_hashes, small_batches, word_hashes
 
 FEATURE_BITS = 22
+STEM_LETTERS = (5, 7)       # beginnings of words that count as words
 
 
 def _occurrences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Feature and row of every word, word pair and skip pair of a string column."""
+    """Feature and row of every word, word beginning, word pair and skip pair of a string column."""
     h, rows = word_hashes(column, PUNCTUATION)
     owner = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    parts = [(h, owner)] + [pair_hashes(h, rows, gap) for gap in (1, 2) if len(h) > gap]
+    parts = [(h, owner)] + [(word_hashes(column, PUNCTUATION, letters)[0], owner) for letters in STEM_LETTERS]
+    parts += [pair_hashes(h, rows, gap) for gap in (1, 2) if len(h) > gap]
     features = np.concatenate([p[0] for p in parts]) >> np.uint64(64 - FEATURE_BITS)
     return features.astype(np.int64), np.concatenate([p[1] for p in parts])
 
@@ -64,9 +68,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -35, 35)))
 
 
-def ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = 4, alpha: float = 0.3, beta: float = 1.0,
-         l1: float = 3.0, l2: float = 1.0) -> ToxicityModel:
-    """Train on rows of distinct features, one after another, in a fixed random order."""
+def ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = 6, alpha: float = 0.3, beta: float = 1.0,
+         l1: float = 16.0, l2: float = 1.0) -> ToxicityModel:
+    """Train on rows of distinct features, one after another, in a fixed random order.
+
+    Toxic examples weigh more where they are rare, by the root of the ratio of the labels.
+    """
+    toxic_weight = np.sqrt((labels == 0).sum() / max((labels == 1).sum(), 1))
     z = np.zeros((1 << FEATURE_BITS) + 1)
     n = np.zeros_like(z)
     bias = 1 << FEATURE_BITS
@@ -81,6 +89,7 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = 4, alpha: flo
             i = np.append(rows[k], bias)
             w = weights(i)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[k]
+            g *= toxic_weight if labels[k] else 1.0
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / alpha * w
             n[i] += g * g
     touched = np.flatnonzero(np.abs(z[:-1]) > l1)

@@ -76,13 +76,17 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE)
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def word_hashes(column: pa.Array, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, breaks: np.ndarray = SPACE, letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of a string column, and the bounds of each row among them.
 
-    Words end at the bytes marked in ``breaks``.
+    Words end at the bytes marked in ``breaks``. With ``letters`` only that many
+    characters from the start of each word count.
     """
     data, bounds = text_buffers(column)
     starts, ends, rows = word_spans(data, bounds, breaks)
+    if letters:
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(letters, len(data)))
+        ends = np.minimum(ends, characters[np.searchsorted(characters, starts) + letters])
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
