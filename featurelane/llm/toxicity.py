@@ -79,21 +79,25 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = 6, alpha: flo
     n = np.zeros_like(z)
     bias = 1 << FEATURE_BITS
 
-    def weights(i: np.ndarray) -> np.ndarray:
-        small = np.where(i == bias, 0.0, l1)
-        return -np.sign(z[i]) * np.maximum(np.abs(z[i]) - small, 0) / ((beta + np.sqrt(n[i])) / alpha + l2)
+    def weights(z: np.ndarray, root: np.ndarray, least: float = l1) -> np.ndarray:
+        return -np.sign(z) * np.maximum(np.abs(z) - least, 0) / ((beta + root) / alpha + l2)
 
     order = np.random.default_rng(7)
     for _ in range(passes):
         for k in order.permutation(len(rows)):
             i = np.append(rows[k], bias)
-            w = weights(i)
+            z_i, n_i = z[i], n[i]
+            root = np.sqrt(n_i)
+            w = weights(z_i, root)
+            w[-1:] = weights(z_i[-1:], root[-1:], 0.0)      # the bias has no penalty
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[k]
             g *= toxic_weight if labels[k] else 1.0
-            z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / alpha * w
-            n[i] += g * g
+            n_i += g * g
+            z[i] = z_i + (g - (np.sqrt(n_i) - root) / alpha * w)
+            n[i] = n_i
     touched = np.flatnonzero(np.abs(z[:-1]) > l1)
-    return ToxicityModel(float(weights(np.array([bias]))[0]), touched, weights(touched).astype(np.float32))
+    return ToxicityModel(float(weights(z[-1:], np.sqrt(n[-1:]), 0.0)[0]), touched,
+                         weights(z[touched], np.sqrt(n[touched])).astype(np.float32))
 
 
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
