@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelane.llm.tables import saved, spread_hash
+from featurelane.llm.tables import saved, spread_hash, weight_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # What rules may test, in thousandths where it is a share.
@@ -116,9 +116,11 @@ def learn_rules(labelled: DataFrame, precision: float = 0.95, cuts: int = 24) ->
     Each feature is cut at up to ``cuts`` quantiles, and examples are counted by their
     bins. A rule is kept if at least ``precision`` of the held-back examples that it
     covers are to be rejected. Without examples of both labels there is no rule.
+    A column ``weight`` says how many documents an example stands for, so that precision
+    is that among all labelled documents where one label was sampled more thinly.
     """
     stats = with_text_statistics(labelled.where("label in (0, 1)")).drop("text")
-    values = stats.select("label", (spread_hash("doc_id", F.lit("held")) < 1 / 3).alias("held"), (~base_failed()).alias("passed"),
+    values = stats.select("label", weight_of(stats).alias("weight"), (spread_hash("doc_id", F.lit("held")) < 1 / 3).alias("held"), (~base_failed()).alias("passed"),
                           *[f().alias(name) for name, f in FEATURES.items()]).where("passed")
     values = saved(values)
     shares = [k / (cuts + 1) for k in range(1, cuts + 1)]
@@ -127,11 +129,12 @@ def learn_rules(labelled: DataFrame, precision: float = 0.95, cuts: int = 24) ->
     if len(found) < 2:
         return []
     edges = {name: sorted({v for row in found for v in row[name]}) for name in FEATURES}
-    cells = values.select("label", "held", *[_bin(name, edges[name]).alias(name) for name in FEATURES]).groupBy("label", "held", *FEATURES).count().collect()
+    keys = ["label", "weight", "held"]
+    cells = values.select(*keys, *[_bin(name, edges[name]).alias(name) for name in FEATURES]).groupBy(*keys, *FEATURES).count().collect()
     table = np.array([[r[name] for name in FEATURES] for r in cells])
     bad = np.array([r["label"] == 0 for r in cells])
     held = np.array([r["held"] for r in cells])
-    return _cover(table, bad, held, np.array([r["count"] for r in cells]), edges, precision)
+    return _cover(table, bad, held, np.array([r["count"] * r["weight"] for r in cells]), edges, precision)
 
 
 def _bin(name: str, edges: list[int]) -> Column:
@@ -150,8 +153,8 @@ def _cover(table, bad, held, count, edges, precision) -> list[list[Condition]]:
     tests = [(f, above, k) for f, name in enumerate(names) for k in range(len(edges[name])) for above in (True, False)]
     meets = {t: (table[:, t[0]] > t[2]) if t[1] else (table[:, t[0]] <= t[2]) for t in tests}
 
-    def tally(rows) -> tuple[int, int]:
-        return int(count[rows & bad].sum()), int(count[rows & ~bad].sum())
+    def tally(rows) -> tuple[float, float]:
+        return float(count[rows & bad].sum()), float(count[rows & ~bad].sum())
 
     open_, rules = np.ones(len(table), dtype=bool), []
     while (open_ & bad & ~held).any():

@@ -34,17 +34,23 @@ def spread_hash(*columns: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11).cast("double")) / float(1 << 53)
 
 
+def weight_of(labelled: DataFrame) -> Column:
+    """How many documents each row of a sample stands for; one if the sample doesn't say."""
+    return F.col("weight").cast("double") if "weight" in labelled.columns else F.lit(1.0)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
-    """Texts of a bounded sample of labelled documents: (doc_id, text, label).
+    """Texts of a bounded sample of labelled documents: (doc_id, text, label, weight).
 
     ``labels`` (doc_id, label) may repeat a document, which then has its largest
     label. Of each label about ``rows_per_label`` documents are chosen by a hash of
     doc_id, so the chosen ids are few enough to broadcast and no text is shuffled.
+    ``weight`` is how many documents of its label each one stands for.
     """
     known = (labels.where("doc_id is not null and label is not null")
              .groupBy("doc_id").agg(F.max("label").alias("label")))
     counts = known.groupBy("label").agg(F.count("*").alias("n"))
     chosen = (known.join(F.broadcast(counts), "label")
               .where(spread_hash("doc_id") < F.lit(float(rows_per_label)) / F.col("n"))
-              .select("doc_id", "label"))
+              .select("doc_id", "label", F.greatest(F.col("n") / float(rows_per_label), F.lit(1.0)).alias("weight")))
     return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
