@@ -135,7 +135,6 @@ TEXTS = ["", " ", "  ", "a b", " a", "a ", "a  b", "a \n b", "a\n b", "a\n\n b",
 def test_ids_equal_the_tokenizer_s():
     path = queries.tokenizer_file()
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     encoder = Encoder(read_vocabulary(path))
     for text in TEXTS * 2:
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
