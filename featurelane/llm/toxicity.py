@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelane.llm.tables import schema_with
+from featurelane.llm.tables import schema_with, weight_of
 from featurelane.llm.words import PUNCTUATION, pair_hashes, small_batches, word_hashes
 
 FEATURE_BITS = 22
@@ -42,7 +42,7 @@ def _featurised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = np.unique(owner << FEATURE_BITS | features)
         bounds = np.searchsorted(both >> FEATURE_BITS, np.arange(len(batch) + 1))
         values = pa.array((both & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
-        yield pa.record_batch({"label": batch.column("label"),
+        yield pa.record_batch({"label": batch.column("label"), "weight": batch.column("weight"),
                                "features": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values)})
 
 
@@ -68,13 +68,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -35, 35)))
 
 
-def ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = 6, alpha: float = 0.3, beta: float = 1.0,
-         l1: float = 16.0, l2: float = 1.0) -> ToxicityModel:
+def ftrl(rows: list[np.ndarray], labels: np.ndarray, ratio: float, passes: int = 6, alpha: float = 0.3,
+         beta: float = 1.0, l1: float = 16.0, l2: float = 1.0) -> ToxicityModel:
     """Train on rows of distinct features, one after another, in a fixed random order.
 
-    Toxic examples weigh more where they are rare, by the root of the ratio of the labels.
+    ``ratio`` is the number of other documents for each toxic one where the rows were
+    drawn. Toxic examples weigh more where they are rare, by the root of that ratio, and
+    less where they were drawn more often than others, so that a score means the same
+    however many rows were drawn of each label.
     """
-    toxic_weight = np.sqrt((labels == 0).sum() / max((labels == 1).sum(), 1))
+    toxic_weight = (labels == 0).sum() / max((labels == 1).sum(), 1) / np.sqrt(ratio)
     z = np.zeros((1 << FEATURE_BITS) + 1)
     n = np.zeros_like(z)
     bias = 1 << FEATURE_BITS
@@ -103,17 +106,21 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = 6, alpha: flo
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``labelled`` (text, label), a bounded sample with labels 0 and 1.
 
-    Rows without a label or text are left out. Without rows of both labels the model
+    A column ``weight`` says how many documents a row stands for; without it each stands
+    for one. Rows without a label or text are left out. Without rows of both labels the model
     has no weights and gives every text nearly 1 or, without a toxic example, nearly 0.
     """
-    sample = labelled.where("label in (0, 1) and text is not null").select("text", F.col("label").cast("int"))
-    found = sample.mapInArrow(_featurised, "label int, features array<int>").toArrow()
+    sample = labelled.where("label in (0, 1) and text is not null").select(
+        "text", F.col("label").cast("int"), weight_of(labelled).alias("weight"))
+    found = sample.mapInArrow(_featurised, "label int, weight double, features array<int>").toArrow()
     features = [x.values.to_numpy() for x in found.column("features")]
     order = sorted(range(len(features)), key=lambda k: zlib.crc32(features[k].tobytes()))
     labels = found.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(20.0 if labels.any() else -20.0, np.zeros(0, np.int64), np.zeros(0, np.float32))
-    return ftrl([features[k] for k in order], labels[order])
+    weight = found.column("weight").to_numpy()
+    ratio = weight[labels == 0].sum() / weight[labels == 1].sum()
+    return ftrl([features[k] for k in order], labels[order], ratio)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
