@@ -7,8 +7,10 @@ that of its class after the class before, times that of the word within its clas
 
     P(word | before) = P(class | class before) * P(word | class)
 
-Counts of units and of neighbouring units come from all training texts; so do the
-counts of rare words, which stay in a distributed table.
+Every other word that occurs often enough then leaves its unit for the class that its
+neighbours speak for. Counts come from all training texts. Those of words that aren't
+frequent stay in a distributed table with their classes; texts are dealt to blocks, and
+each block meets the rows of its own words.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from featurelane.llm.words import small_batches, text_buffers, word_hashes, word
 FREQUENT = 1000         # most words that are a unit of their own
 ENDINGS = 256           # units for the rest, by their last two bytes
 CLASSES = 48            # for corpora of millions of words; short texts call for fewer
+LEAST = 10              # occurrences from which a word gets a class of its own
+BLOCK_BYTES = 16 << 20  # text in a block, about
 DISCOUNT = 0.6          # tokens per distinct rare word that are set aside for words never seen
 MOST_WORDS = 400_000    # words counted in a task before they are passed on
 
@@ -154,16 +158,18 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 6) -> np.nda
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Log10 probabilities of classes after classes and of units within their class.
+    """Log10 probabilities of classes after classes and of words within their class.
 
-    A frequent word is its unit. For a rare word ``emission`` lacks log10 of its count,
-    and ``unseen`` is the value of a word of the unit that was never seen.
+    A frequent word is its unit. For a word with its own class ``within`` of that class
+    lacks log10 of its count, and so does ``emission`` for a word that stays in its unit;
+    ``unseen`` is the value of a word of the unit that was never seen.
     """
 
     units: Units
     seen: np.ndarray
     member: np.ndarray
     onward: np.ndarray
+    within: np.ndarray
     emission: np.ndarray
     unseen: np.ndarray
     distinct: int
@@ -173,76 +179,173 @@ class ClassModel:
         return int(self.seen.sum())
 
 
+def _contexts(units: Units, member: np.ndarray, classes: int):
+    """For each word that isn't frequent, how often it stands between which two classes."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            unit, h, _ = units.split(batch.column("text"))
+            group = member[unit]
+            at = np.flatnonzero(~units.common(unit))
+            between = np.where(at > 0, group[at - 1], classes - 1) * classes + group[at + 1 if len(at) else at]
+            order = np.lexsort((between, h[at]))
+            word, between = h[at][order], between[order]
+            first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (between[1:] != between[:-1]))[:len(word)])
+            yield pa.record_batch({"word": pa.array(word[first].view(np.int64)), "between": pa.array(between[first].astype(np.int32)),
+                                   "n": pa.array(np.diff(np.append(first, len(word))))})
+    return run
+
+
+def _best_classes(table: np.ndarray):
+    """The class under which a word and its neighbours are likeliest, from counts of class pairs."""
+    logs, classes = np.log(table), len(table)
+    left = logs - np.log(table.sum(axis=1, keepdims=True))
+    right = left.T - np.log(table.sum(axis=0))
+    worth = (left[:, None, :] + right[None, :, :]).reshape(classes * classes, classes)[:, :-1]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 1000):
+                part = batch.slice(first, 1000)
+                uses = part.column("uses")
+                sums = np.zeros((len(part), classes - 1))
+                owner = np.repeat(np.arange(len(part)), np.diff(uses.offsets.to_numpy()))
+                flat = uses.flatten()
+                between, n = flat.field("between").to_numpy(), flat.field("n").to_numpy()
+                starts = np.flatnonzero(np.diff(owner, prepend=-1))
+                sums[owner[starts]] = np.add.reduceat(worth[between] * n[:, None], starts, axis=0)
+                yield pa.record_batch({"word": part.column("word"), "class": pa.array(sums.argmax(axis=1).astype(np.int32))})
+    return run
+
+
+def _block_words(units: Units):
+    """The distinct words of each block that aren't frequent."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            unit, h, bounds = units.split(batch.column("text"))
+            block = np.repeat(batch.column("block").to_numpy(), np.diff(bounds))
+            rare = ~units.common(unit)
+            h, block = h[rare], block[rare]
+            order = np.lexsort((h, block))
+            h, block = h[order], block[order]
+            new = np.append(True, (h[1:] != h[:-1]) | (block[1:] != block[:-1]))[:len(h)]
+            yield pa.record_batch({"block": pa.array(block[new]), "word": pa.array(h[new].view(np.int64))})
+    return run
+
+
+def _by_block(texts: DataFrame, units: Units, words: DataFrame, run, schema: str) -> DataFrame:
+    """``run`` on each block of ``texts`` (doc_id, text) and the rows of ``words`` for its words."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = F.lit(1 + size // BLOCK_BYTES)
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks))
+    own = dealt.select("block", "text").mapInArrow(_block_words(units), "block long, word long").join(words, "word")
+    return dealt.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(run, schema)
+
+
+class _Known:
+    """Counts and classes of the words of a block."""
+
+    def __init__(self, rows: pa.Table):
+        word = rows.column("word").to_numpy().view(np.uint64)
+        self.word, first = np.unique(word, return_index=True)
+        self.n = rows.column("n").to_numpy()[first]
+        self.group = rows.column("class").to_numpy()[first]
+
+    def find(self, units: Units, member: np.ndarray, unit: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class of each word, whether it is the word's own, and the word's count unless it is frequent."""
+        if not len(self.word):
+            return member[unit], np.zeros(len(unit), dtype=bool), np.zeros(len(unit), dtype=np.int64)
+        place = np.minimum(np.searchsorted(self.word, h), len(self.word) - 1)
+        found = (self.word[place] == h) & ~units.common(unit)
+        own = found & (self.group[place] >= 0)
+        return np.where(own, self.group[place], member[unit]), own, np.where(found, self.n[place], 0)
+
+
+def _class_pairs(units: Units, member: np.ndarray, classes: int):
+    """Counts of neighbouring classes in a block and, after them, of words that stay in each unit."""
+    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+        known = _Known(words)
+        table = np.zeros(classes * classes + units.count, dtype=np.int64)
+        for batch in small_batches(texts.to_batches()):
+            unit, h, _ = units.split(batch.column("text"))
+            group, own, _ = known.find(units, member, unit, h)
+            before = np.append(classes - 1, group[:-1])
+            table[:classes * classes] += np.bincount(before * classes + group, minlength=classes * classes)
+            table[classes * classes:] += np.bincount(unit[~own], minlength=units.count)
+        found = np.flatnonzero(table)
+        return pa.table({"pair": pa.array(found), "n": pa.array(table[found])})
+    return run
+
+
 def train_classes(texts: DataFrame, classes: int = CLASSES) -> tuple[ClassModel, DataFrame]:
-    """Learn from all of ``texts`` (text). Returns the model and the counts (word, n) of all words.
+    """Learn from all of ``texts`` (doc_id, text). Returns the model and all words (word, n, class).
 
-    The end mark isn't a row of the counts. Without any text all words are unknown.
+    ``class`` is -1 for a word that has that of its unit. The end mark isn't a row of the
+    words. Without any text all words are unknown.
     """
-    texts = texts.select(F.col("text").cast("string"))
-    counts = saved(texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    texts = texts.select("doc_id", F.col("text").cast("string").alias("text"))
+    counts = saved(texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     units = Units(np.sort(np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)))
     pairs = np.zeros(units.count * units.count)
-    found = texts.mapInArrow(_neighbours(units), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = texts.select("text").mapInArrow(_neighbours(units), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     pairs = pairs.reshape(units.count, units.count)
     member = exchange_classes(pairs, classes)
     one = np.eye(classes)[member]
-    table = one.T @ pairs @ one + 0.1
+    uses = (texts.select("text").mapInArrow(_contexts(units, member, classes), "word long, between int, n long")
+            .groupBy("word", "between").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.sum("n").alias("all"), F.collect_list(F.struct("between", "n")).alias("uses"))
+            .where(F.col("all") >= LEAST).select("word", "uses"))
+    chosen = uses.mapInArrow(_best_classes(one.T @ pairs @ one + 0.1), "word long, class int")
+    words = saved(counts.join(chosen, "word", "left").select("word", "n", F.coalesce("class", F.lit(-1)).alias("class")))
+    table = np.zeros(classes * classes + units.count)
+    found = (_by_block(texts, units, words.where("class >= 0"), _class_pairs(units, member, classes), "pair long, n long")
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    table[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    table, left = table[:classes * classes].reshape(classes, classes), table[classes * classes:]
     seen = pairs.sum(axis=0)
     rare = np.arange(units.count) >= len(units.frequent)
     rare[-1] = False
-    words = counts.count()
-    given = min(0.9, DISCOUNT * max(1, words - len(units.frequent)) / max(1.0, seen[rare].sum()))
-    weight = np.maximum(seen, 0.5)
-    whole = (one.T @ weight)[member]
-    return ClassModel(units, seen, member, np.log10(table / table.sum(axis=1, keepdims=True)),
-                      np.log10(np.where(rare, 1 - given, weight) / whole), np.log10(given * weight / whole),
-                      words + int(seen[-1] > 0)), counts
-
-
-def _common_part(shared):
-    """One row per text: its tokens, and what classes and frequent words add to its scores."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    distinct = words.count()
+    staying = words.where("class < 0").count() - len(units.frequent)
+    given = min(0.9, DISCOUNT * max(1, staying) / max(1.0, left[rare].sum()))
+    weight = np.maximum(left, 0.5)
+    whole = table.sum(axis=0) + one.T @ (weight - left)
+    table = table + 0.1
+    return ClassModel(units, seen, member, np.log10(table / table.sum(axis=1, keepdims=True)), -np.log10(np.maximum(whole, 0.5)),
+                      np.log10(np.where(rare, 1 - given, weight) / whole[member]), np.log10(given * weight / whole[member]),
+                      distinct + int(seen[-1] > 0)), words
+
+
+def _scores(shared):
+    """One row per text of a block: its tokens and its scores."""
+    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
         model: ClassModel = shared.value
-        base = np.log10((model.seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-        for batch in small_batches(batches):
-            unit, _, bounds = model.units.split(batch.column("text"))
-            n = np.diff(bounds)
-            owner = np.repeat(np.arange(len(n)), n)
-            group = model.member[unit]
-            before = np.concatenate([[model.member[-1]], group[:-1]])
+        known, done = _Known(words), []
+        for batch in small_batches(texts.to_batches()):
+            unit, h, bounds = model.units.split(batch.column("text"))
+            group, own, n = known.find(model.units, model.member, unit, h)
             common = model.units.common(unit)
-            score = model.onward[before, group] + np.where(common, model.emission[unit], 0)
-            yield pa.record_batch({
-                "row": batch.column("row"), "doc_id": batch.column("doc_id"), "texts": pa.array(np.ones(len(n), np.int64)),
-                "n_tokens": pa.array(n), "n_known": pa.array(np.bincount(owner, common & (model.seen[unit] > 0), len(n)).astype(np.int64)),
-                "base_score": pa.array(np.bincount(owner, np.where(common, base[unit], 0), len(n))),
-                "score": pa.array(np.bincount(owner, score, len(n)))})
+            seen = np.where(common, model.seen[unit], n)
+            before = np.append(model.member[-1], group[:-1])
+            emission = np.where(own, model.within[group], model.emission[unit]) + np.where(common, 0, np.log10(np.maximum(n, 1)))
+            score = model.onward[before, group] + np.where(common | (n > 0), emission, model.unseen[unit])
+            base = np.log10((seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
+            owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            done.append(pa.record_batch({
+                "doc_id": batch.column("doc_id"), "n_tokens": pa.array(np.diff(bounds)),
+                "n_known": pa.array(np.bincount(owner, seen > 0, len(batch)).astype(np.int64)),
+                "base_score": pa.array(np.bincount(owner, base, len(batch))),
+                "score": pa.array(np.bincount(owner, score, len(batch)))}))
+        return pa.Table.from_batches(done, SCORES)
     return run
 
 
-def _rare_words(shared):
-    """One row per text and distinct rare word: its unit and how often it occurs, in one number."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: ClassModel = shared.value
-        for batch in small_batches(batches):
-            unit, h, bounds = model.units.split(batch.column("text"))
-            owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
-            rare = np.flatnonzero(~model.units.common(unit))
-            rare = rare[np.lexsort((h[rare], owner[rare]))]
-            new = np.ones(len(rare), dtype=bool)
-            new[1:] = (h[rare][1:] != h[rare][:-1]) | (owner[rare][1:] != owner[rare][:-1])
-            first = np.flatnonzero(new)
-            times = np.diff(np.append(first, len(rare)))
-            first = rare[first]
-            yield pa.record_batch({"row": pa.array(batch.column("row").to_numpy()[owner[first]]),
-                                   "word": pa.array(h[first].view(np.int64)),
-                                   "use": pa.array(unit[first] << 32 | times)})
-    return run
+SCORES = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+                    "base_score": pa.float64(), "score": pa.float64()})
 
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
     """Score each whole text of ``docs`` (doc_id, text).
 
     Returns doc_id, n_tokens (words and an end mark), n_known (those seen in training),
@@ -251,24 +354,6 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
     Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    text = F.col("text").cast("string")
-    # Rows with the same id and text are summed as one and parted again at the end.
-    named = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
-    sums = "n_tokens long, n_known long, base_score double, score double"
-    common = named.mapInArrow(_common_part(shared), "row long, doc_id long, texts long, " + sums)
-    used = (named.select("row", "text").mapInArrow(_rare_words(shared), "row long, word long, use long")
-            .join(counts, "word", "left"))
-    unit, times = F.shiftright("use", 32), F.col("use").bitwiseAND(0xFFFFFFFF)
-    seen = F.coalesce("n", F.lit(0))
-    emission, unseen = (F.get(F.array(*[F.lit(float(v)) for v in values]), unit.cast("int"))
-                        for values in (model.emission, model.unseen))
-    rare = used.select(
-        "row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("texts"),
-        F.lit(0).cast("long").alias("n_tokens"), F.when(seen > 0, times).otherwise(0).alias("n_known"),
-        (times * F.log10((seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))).alias("base_score"),
-        (times * F.when(seen > 0, F.log10(F.greatest(seen, F.lit(1))) + emission).otherwise(unseen)).alias("score"))
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    total = common.union(rare).groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("texts").alias("texts"),
-                                                  *[F.sum(c).alias(c) for c in names])
-    return (total.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("texts").cast("int"))))
-            .select("doc_id", *[(F.col(c) / F.col("texts")).cast("double" if "score" in c else "long").alias(c) for c in names]))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return _by_block(texts, model.units, words, _scores(shared),
+                     "doc_id long, n_tokens long, n_known long, base_score double, score double")

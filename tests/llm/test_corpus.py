@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from featurelane.llm import brown, mixing, packing, queries, warc
 from featurelane.llm.tokens import Encoder, read_vocabulary
+from featurelane.llm.words import word_hashes
 
 # Invented pages: equal payloads, a null and an empty one, a url that tries to add a header.
 PAGES = [(1, "http://a/", "<p>one</p>"), (2, "http://b/", "<p>one</p>"), (5, "http://c/", "<p>one</p>"), (3, None, None), (4, "http://d/\r\nX: y", ""),
@@ -91,6 +93,19 @@ def test_classes_beat_single_words_on_held_out_text(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out) + 0.2 * sum(r["n_tokens"] for r in held_out)
 
 
+def test_words_that_are_not_frequent_get_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(brown, "FREQUENT", 20)
+    rng = np.random.default_rng(5)
+    # Both kinds of words end alike, so that only their neighbours tell them apart.
+    kinds = [[f"{kind}{k}xx" for k in range(60)] for kind in "sv"]
+    rows = [(k, " ".join(rng.choice(kinds[n % 2]) for n in range(60))) for k in range(60)]
+    model, words = brown.train_classes(spark.createDataFrame(rows, "doc_id long, text string"), classes=3)
+    found = {r["word"]: r["class"] for r in words.collect()}
+    frequent = set(model.units.frequent.view(np.int64).tolist())
+    own = [{found[h] for h in word_hashes(pa.array(kind))[0].view(np.int64).tolist() if h not in frequent} for kind in kinds]
+    assert sorted(map(sorted, own)) == [[0], [1]]
+
+
 def test_no_single_exchange_improves_the_classes():
     pairs = np.random.default_rng(6).integers(0, 50, (30, 30)).astype(float)
     member = brown.exchange_classes(pairs, 5, rounds=50)
