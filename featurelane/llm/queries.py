@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from featurelane.llm.brown import score_texts, train_classes
 from featurelane.llm.langid import identify_languages, language_sample, train_languages
+from featurelane.llm.manifest import FIELDS, climb_manifest, row_digest, write_manifest
 from featurelane.llm.minhash import near_duplicates
 from featurelane.llm.mixing import with_rates
 from featurelane.llm.packing import pack_documents
 from featurelane.llm.quality import COUNTS, judge_quality, learn_rules
+from featurelane.llm.search import top_matches
 from featurelane.llm.tables import fold, labelled_sample, table
 from featurelane.llm.toxicity import score_toxicity, train_toxicity
 from featurelane.llm.urlrules import judge_urls
 from featurelane.llm.vectors import near_duplicate_groups
 from featurelane.llm.warc import page_records, read_archives, write_archives
+from featurelane.llm.whitening import whiten_vectors, whole_parts
 from featurelane.session import new_work_dir
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -108,3 +111,25 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return (score_texts(docs, model, counts).withColumn("held_out", held_out)
             .withColumn("train_tokens", F.lit(model.tokens).cast("long"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    vectors = table(spark, folder, "embeddings")
+    return top_matches(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a manifest of all documents and check a copy against it in which one in seven has a wrong length."""
+    docs = table(spark, folder, "documents")
+    wrong = F.when(fold(F.col("doc_id"), 7) == 0, 1).otherwise(0)
+    found = [F.col(c).cast("decimal(20,0)") + wrong if c == "n_chars" else F.col(c) for c in FIELDS]
+    path = new_work_dir(spark, "manifest")
+    write_manifest(docs.select("doc_id", "lang", row_digest(*FIELDS).alias("leaf"), row_digest(*found).alias("found")), path)
+    return climb_manifest(spark, path, "found").select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, fitted on each distinct one once."""
+    vectors = table(spark, folder, "embeddings")
+    return whiten_vectors(vectors.select("vec_id", whole_parts(F.col("embedding"), 64, 1_000_000).alias("x")), components=16)
