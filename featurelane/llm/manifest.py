@@ -4,7 +4,8 @@ Rows are leaves. Within a group they are ordered by key, and each two neighbours
 together, level by level, until one digest is left; the groups' digests then grow into the
 root in the same way. The tree is stored as node rows that name their parent, and so a
 recursive query can climb from any row to the root, folding in the siblings it passes. One
-row climbs ten levels, so that few steps lead from a leaf to the root of any table.
+row climbs ten levels, so that few steps lead from a leaf to the root of any table, and few
+rows lie above the leaves; as long as they are few, climbing moves no row between tasks.
 
 Digests are SHA-256 as lower-case hex text, inputs concatenated.
 """
@@ -18,6 +19,7 @@ from featurelane.operators.ordered import running_total
 
 LEVELS = 10                 # levels that a node row climbs
 SPAN = 1 << LEVELS          # nodes below one parent row
+BROADCAST_NODES = 50_000    # node rows above the leaves, about 1 KB each, that are copied to every executor
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 
 
@@ -113,16 +115,16 @@ def write_manifest(rows: DataFrame, folder: str, group: str = "lang", key: str =
 CLIMB = """
 WITH RECURSIVE climb AS (
     SELECT row, 1 AS level, tree, parent AS place, parent_hash AS hash, CAST(NULL AS STRING) AS subroot,
-           array_join(way.hash, '') AS siblings,
+           unhex(array_join(way.hash, '')) AS siblings,
            reduce(way, found, (h, step) -> sha2(if(step.after, concat(step.hash, h), concat(h, step.hash)), 256)) AS folded
     FROM {leaves}
     UNION ALL
     SELECT c.row, n.parent_level, n.parent_tree, n.parent, n.parent_hash, coalesce(c.subroot, n.subroot),
-           concat(c.siblings, array_join(n.way.hash, '')),
+           concat(c.siblings, unhex(array_join(n.way.hash, ''))),
            reduce(n.way, c.folded, (h, step) -> sha2(if(step.after, concat(step.hash, h), concat(h, step.hash)), 256))
     FROM climb c JOIN {nodes} n ON c.level = n.level AND c.tree = n.tree AND c.place = n.place
 )
-SELECT row.*, subroot, hash AS root, sha2(siblings, 256) AS proof_sha256, folded AS folded_root, folded = hash AS verified
+SELECT row.*, subroot, hash AS root, sha2(lower(hex(siblings)), 256) AS proof_sha256, folded AS folded_root, folded = hash AS verified
 FROM (SELECT * FROM climb LIMIT ALL) WHERE level = {last}
 """
 
@@ -145,5 +147,8 @@ def climb_manifest(spark: SparkSession, folder: str, found: str = "leaf") -> Dat
     joints = groups.select(
         "level", "tree", F.lit(0).cast("long").alias("place"), F.lit(top).cast("int").alias("parent_level"), F.lit(0).cast("long").alias("parent_tree"),
         (F.col("at") - 1).alias("parent"), F.col("hash").alias("parent_hash"), way.alias("way"), F.col("hash").alias("subroot"))
+    above = inner.unionByName(joints)
+    if above.count() <= BROADCAST_NODES:
+        above = F.broadcast(above)
     leaves = spark.read.parquet(f"{folder}/leaves").withColumn("found", F.col(f"row.{found}"))
-    return spark.sql(CLIMB, leaves=leaves, nodes=inner.unionByName(joints), last=(last or 0) + 1)
+    return spark.sql(CLIMB, leaves=leaves, nodes=above, last=(last or 0) + 1)
