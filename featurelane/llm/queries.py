@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelane.llm.brown import score_texts, train_classes
+from featurelane.llm.brown import text_likelihoods
 from featurelane.llm.langid import identify_languages, language_sample, train_languages
 from featurelane.llm.manifest import FIELDS, climb_manifest, row_digest, write_manifest
 from featurelane.llm.minhash import near_duplicates
@@ -107,8 +107,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Likelihood of every document under a class bigram model learned from four of five folds."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 5) == 1
-    model, counts = train_classes(docs.where(~held_out))
-    return (score_texts(docs, model, counts).withColumn("held_out", held_out)
+    scores, model = text_likelihoods(docs, ~held_out)
+    return (scores.drop("learned").withColumn("held_out", held_out)
             .withColumn("train_tokens", F.lit(model.tokens).cast("long"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -66,8 +67,8 @@ def test_damaged_archives_are_reported():
 def test_likelihood_counts_and_base_score(spark):
     rows = [(1, "The cat sat"), (2, "the dog sat"), (3, None), (4, "the bird"), (4, "the bird"), (None, "cat")]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, score string")
-    model, counts = brown.train_classes(docs.where("doc_id < 4"))
-    found = brown.score_texts(docs, model, counts).collect()
+    scores, model = brown.text_likelihoods(docs, F.col("doc_id") < 4)
+    found = scores.collect()
     seen = Counter("the cat sat the dog sat".split() + ["</s>"] * 3)
     total, distinct = sum(seen.values()), len(seen)
     assert (model.tokens, model.distinct) == (total, distinct)
@@ -79,8 +80,8 @@ def test_likelihood_counts_and_base_score(spark):
     assert sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], round(r["base_score"], 9)) for r in found) == sorted(
         (i or 0, *expected(t)) for i, t in rows)
     assert all(r["score"] < 0 for r in found)
-    nothing, none = brown.train_classes(docs.limit(0))
-    assert brown.score_texts(docs, nothing, none).count() == len(rows)
+    assert brown.text_likelihoods(docs, F.lit(False))[0].count() == len(rows)
+    assert brown.text_likelihoods(docs.limit(0), F.lit(True))[0].count() == 0
 
 
 def test_classes_beat_single_words_on_held_out_text(spark):
@@ -88,8 +89,7 @@ def test_classes_beat_single_words_on_held_out_text(spark):
     subjects, verbs = [f"s{k}" for k in range(40)], [f"v{k}" for k in range(40)]
     rows = [(k, " ".join(w for _ in range(30) for w in (rng.choice(subjects), rng.choice(verbs)))) for k in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    model, counts = brown.train_classes(docs.where("doc_id < 40"), classes=4)
-    held_out = brown.score_texts(docs.where("doc_id >= 40"), model, counts).collect()
+    held_out = brown.text_likelihoods(docs, F.col("doc_id") < 40, classes=4)[0].where("doc_id >= 40").collect()
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out) + 0.2 * sum(r["n_tokens"] for r in held_out)
 
 
@@ -99,9 +99,9 @@ def test_words_that_are_not_frequent_get_the_class_of_their_neighbours(spark, mo
     # Both kinds of words end alike, so that only their neighbours tell them apart.
     kinds = [[f"{kind}{k}xx" for k in range(60)] for kind in "sv"]
     rows = [(k, " ".join(rng.choice(kinds[n % 2]) for n in range(60))) for k in range(60)]
-    model, words = brown.train_classes(spark.createDataFrame(rows, "doc_id long, text string"), classes=3)
-    found = {r["word"]: r["class"] for r in words.collect()}
-    frequent = set(model.units.frequent.view(np.int64).tolist())
+    chosen = brown.choose_classes(spark.createDataFrame(rows, "doc_id long, text string"), classes=3)
+    found = {r["word"]: r["class"] for r in chosen.words.collect()}
+    frequent = set(chosen.units.frequent.view(np.int64).tolist())
     own = [{found[h] for h in word_hashes(pa.array(kind))[0].view(np.int64).tolist() if h not in frequent} for kind in kinds]
     assert sorted(map(sorted, own)) == [[0], [1]]
 
