@@ -247,17 +247,13 @@ def choose_classes(texts: DataFrame, classes: int = CLASSES) -> Classes:
 
 
 def _block_words(units: Units):
-    """The distinct words of each block that aren't frequent."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            unit, h, bounds = units.split(batch.column("text"))
-            block = np.repeat(batch.column("block").to_numpy(), np.diff(bounds))
-            rare = ~units.common(unit)
-            h, block = h[rare], block[rare]
-            order = np.lexsort((h, block))
-            h, block = h[order], block[order]
-            new = np.append(True, (h[1:] != h[:-1]) | (block[1:] != block[:-1]))[:len(h)]
-            yield pa.record_batch({"block": pa.array(block[new]), "word": pa.array(h[new].view(np.int64))})
+    """The distinct words of a block that aren't frequent."""
+    def run(texts: pa.Table) -> pa.Table:
+        words = np.zeros(0, np.uint64)
+        for batch in small_batches(texts.to_batches()):
+            unit, h, _ = units.split(batch.column("text"))
+            words = np.union1d(words, h[~units.common(unit)])
+        return pa.table({"block": pa.array(np.full(len(words), texts.column("block")[0].as_py())), "word": pa.array(words.view(np.int64))})
     return run
 
 
@@ -322,7 +318,7 @@ def summarise(docs: DataFrame, chosen: Classes) -> DataFrame:
     spark, units = docs.sparkSession, chosen.units
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)))
-    own = dealt.select("block", "text").mapInArrow(_block_words(units), "block long, word long").join(chosen.words, "word")
+    own = dealt.groupBy("block").applyInArrow(_block_words(units), "block long, word long").join(chosen.words, "word")
     path = f"{new_work_dir(spark, 'likelihoods')}/summaries"
     (dealt.groupBy("block").cogroup(own.groupBy("block"))
      .applyInArrow(_summaries(units, chosen.member, chosen.count),
