@@ -15,6 +15,7 @@ from featurelane.operators import logstats
 from featurelane.operators import metadata as meta
 from featurelane.operators import monitor as mon
 from featurelane.operators import store
+from featurelane.operators.slowest import slowest_partition_watermark as slowest_watermark
 from featurelane.plans import inputs as inp
 from featurelane.session import new_work_dir
 from featurelane.sources import decode
@@ -305,6 +306,11 @@ def late_events(spark: SparkSession, base: str) -> DataFrame:
     return late_ops.late_events(inp.events(spark, base, materialize=True))
 
 
+def slowest_partition_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """The watermark of a stream that waits for its slowest log partition, with and without idle timeout."""
+    return slowest_watermark(inp.events(spark, base, materialize=True))
+
+
 def late_drop_counts(spark: SparkSession, base: str) -> DataFrame:
     """Exact counts of events behind the watermark and lost from closed windows."""
     return late_ops.late_drop_counts(late_events(spark, base))

@@ -1,8 +1,8 @@
 """Streaming jobs: decoding, windowed features, content snapshot, serving tables.
 
-Feature pipeline. A record stage decodes the interaction log once, removes
-landed copies and appends every decoded record (rejected ones with their raw
-bytes and reason) to an exactly-once Parquet sink. The feature stage follows
+Feature pipeline. A record stage decodes the interaction log once, leaves out
+landed copies and adds every decoded record (rejected ones with their raw
+bytes and reason) to a table, each micro-batch once. The feature stage follows
 that compact table as a stream; one query carries the three windowed
 aggregations under a single 30-second event-time watermark on ``row_time``
 (none on metadata):
@@ -15,10 +15,9 @@ Aggregations emit each window once, after it closes (append mode). In each
 micro-batch the closed (user, content, hour) counts are joined to the current
 content snapshot, which a second stream keeps from the changelog, and summed
 by category; metadata updates and deletes therefore apply to windows closing
-after them. Each micro-batch is written to its own ``batch_id=N`` folder with
-overwrite, so a batch replayed after a failure replaces its own output; a
-stream already reading the log may see such a batch twice, as from any
-at-least-once log, and the readers' last-write-wins reductions absorb it.
+after them. Each micro-batch enters the feature log whole and once, also when it
+is run again after a failure (``featurelane.streaming.commits``). From there it
+can be sent on to any live log.
 
 Table jobs (content snapshot, serving state, per-window dedupe, latest event
 time) keep their result as streaming aggregation state and publish a new version
@@ -41,13 +40,14 @@ from featurelane.operators import monitor as mon
 from featurelane.operators import store
 from featurelane.sources import decode
 from featurelane.sources.decode import EVENT_COLUMNS
-from featurelane.sources.logs import RECORD_ID, stream_log
+from featurelane.sources.logs import stream_log
+from featurelane.streaming.commits import append_once, is_committed
 from featurelane.streaming.keyed import publish, read_published
-from featurelane.streaming.progress import EVENTS_TAKEN
+from featurelane.streaming.taken import RANGES, not_taken, with_records
 
 WATERMARK_DELAY = "30 seconds"
 LOG_PARTITIONS = 16
-_TASK_BITS, _ROW_BITS = 14, 28      # of an offset; the bits above them hold the micro-batch
+_TASK_BITS, _ROW_BITS = 13, 22      # of an offset; the 28 bits above them hold the micro-batch, eight years of seconds
 
 
 def as_log_messages(messages: DataFrame, batch_id: int, partitions: int = LOG_PARTITIONS) -> DataFrame:
@@ -79,13 +79,19 @@ def _present(c: str):
 
 def record_stream(spark: SparkSession, interactions: str, max_files_per_trigger: int | None = None,
                  spread_to: int | None = None) -> DataFrame:
-    """Distinct interaction records, decoded, with their rejection reason.
+    """Interaction records, decoded, with their rejection reason; landed copies are still there."""
+    return decode.interaction_records(stream_log(spark, interactions, max_files_per_trigger, spread_to))
 
-    Landed copies of a (partition, offset) are removed by streaming
-    deduplication; its state holds one small key per record.
+
+def take_new(batch: DataFrame, batch_id: int, taken: str) -> DataFrame:
+    """The records of a micro-batch that no earlier one had.
+
+    The table ``taken`` holds the offsets read so far as ranges, and gets those of this batch.
     """
-    raw = stream_log(spark, interactions, max_files_per_trigger, spread_to)
-    return decode.interaction_records(raw).dropDuplicates(RECORD_ID)
+    spark = batch.sparkSession
+    ranges = read_published(spark, taken, RANGES, before=batch_id)
+    publish(with_records(ranges, batch), taken, batch_id)
+    return not_taken(batch, ranges)
 
 
 RECORD_FIELDS = [("partition", "int"), ("offset", "bigint"), ("log_time", "timestamp"), ("value", "binary"),
@@ -99,18 +105,30 @@ def start_record_stage(spark: SparkSession, interactions: str, records_table: st
                        spread_to: int | None = None) -> StreamingQuery:
     """Decode the interaction log once into a table of distinct decoded records.
 
-    The Parquet sink commits each micro-batch atomically in its metadata log,
-    so downstream streams read every record exactly once. Payload bytes are
-    kept only for rejected records. Each progress report carries the number of
-    usable events taken in and their latest time.
+    Each micro-batch enters the table whole and once, so downstream streams read every
+    record exactly once. Payload bytes are kept only for rejected records. A folder named after the
+    table, ending in ``_taken``, tells which records were read, how many usable events each
+    micro-batch added and their latest time.
     """
-    usable = F.col("reason").isNull()
-    records = record_stream(spark, interactions, max_files_per_trigger, spread_to).observe(
-        EVENTS_TAKEN, F.count_if(usable).alias("events"),
-        F.max(F.when(usable, F.unix_millis("row_time"))).alias("latest_event_ts"))
-    writer = (records.select(*[name for name, _ in RECORD_FIELDS])
-              .writeStream.format("parquet").outputMode("append").option("path", records_table))
-    return _start(writer, checkpoint, available_now)
+    taken = f"{records_table}_taken"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            new = take_new(batch, batch_id, f"{taken}/ranges").select(*[name for name, _ in RECORD_FIELDS])
+            usable = append_once(new, records_table, batch_id).where(F.col("reason").isNull())
+            append_once(usable.agg(F.count("*").alias("events"), F.max(F.unix_millis("row_time")).alias("latest_event_ts")),
+                        f"{taken}/events", batch_id)
+        finally:
+            batch.unpersist()
+
+    records = record_stream(spark, interactions, max_files_per_trigger, spread_to)
+    return _start(records.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, available_now)
+
+
+def read_events_taken(spark: SparkSession, records_table: str) -> DataFrame:
+    """Usable events that each micro-batch of the record stage added, and their latest time."""
+    return read_table(spark, f"{records_table}_taken/events", "events long, latest_event_ts long")
 
 
 def decoded_event_stream(spark: SparkSession, records_table: str) -> DataFrame:
@@ -185,13 +203,14 @@ SNAPSHOT_SCHEMA = ("content_id string, category string, creator_id string, publi
 
 def start_feature_job(spark: SparkSession, records_table: str, feature_log: str, checkpoint: str,
                       snapshot_table: str, available_now: bool = True, user_features: bool = True,
-                      engagement: bool = True, affinity: bool = True,
-                      delay: str = WATERMARK_DELAY) -> StreamingQuery:
+                      engagement: bool = True, affinity: bool = True, delay: str = WATERMARK_DELAY,
+                      send: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start the feature stage writing keyed records to ``feature_log``.
 
     ``records_table`` is kept by ``start_record_stage`` and ``snapshot_table``
     by ``start_content_snapshot``. Records are log messages: key
-    ``entity:feature`` and a JSON value.
+    ``entity:feature`` and a JSON value. ``send`` gets the messages of each micro-batch and
+    its number once they are in the log, to pass them on (``featurelane.streaming.outbox``).
     """
     partials = windowed_partials(decoded_event_stream(spark, records_table),
                                  user_features, engagement, affinity, delay)
@@ -199,11 +218,16 @@ def start_feature_job(spark: SparkSession, records_table: str, feature_log: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if is_committed(spark, feature_log, batch_id):
+                batch.write.format("noop").mode("overwrite").save()     # else the windows' state would not be saved
             snapshot = read_published(spark, snapshot_table, SNAPSHOT_SCHEMA) if affinity else \
                 spark.createDataFrame([], SNAPSHOT_SCHEMA)
             records = finish_partials(batch, snapshot)
-            messages = as_log_messages(encode_ops.encode_feature_records(records), batch_id)
-            messages.write.mode("overwrite").parquet(f"{feature_log}/batch_id={batch_id}")
+            # Windows of one entity and feature that close together enter the log in their order.
+            ordered = records.repartition("entity_id", "feature_name").sortWithinPartitions("entity_id", "feature_name", "computed_at")
+            written = append_once(as_log_messages(encode_ops.encode_feature_records(ordered), batch_id), feature_log, batch_id)
+            if send is not None:
+                send(written, batch_id)
         finally:
             batch.unpersist()
 
@@ -265,11 +289,10 @@ def start_decode_job(spark: SparkSession, interactions: str, events_table: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
-                f"{events_table}/batch_id={batch_id}")
-            batch.where(F.col("reason").isNotNull()).select(
-                "partition", "offset", "log_time", "reason", "value").write.mode("overwrite").parquet(
-                f"{quarantine_table}/batch_id={batch_id}")
+            new = take_new(batch, batch_id, f"{events_table}_taken/ranges")
+            append_once(new.where(F.col("reason").isNull()).select(*EVENT_COLUMNS), events_table, batch_id)
+            append_once(new.where(F.col("reason").isNotNull()).select("partition", "offset", "log_time", "reason", "value"),
+                        quarantine_table, batch_id)
         finally:
             batch.unpersist()
 

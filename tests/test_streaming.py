@@ -191,7 +191,7 @@ def test_progress_keeps_late_drops_across_restarts(spark):
         live = stream_log(spark, f"{work}/in")      # a ready stream, as a connector gives it
         recorder.wait_for(jobs.start_feature_pipeline(spark, live, f"{work}/meta", f"{work}/log", work))
         spark.streams.removeListener(recorder)
-    health = run_health(read_progress(spark, f"{work}/progress"), 30_000).first()
+    health = run_health(read_progress(spark, f"{work}/progress"), jobs.read_events_taken(spark, f"{work}/decoded_records"), 30_000).first()
     assert health.events == len(golden_interactions(with_closer=True))
     assert (health.latest_event_ts, health.watermark, health.watermark_lag) == (1704114000000, 1704113970000, 30.0)
     assert health.late_events_dropped > 0
