@@ -96,7 +96,8 @@ def take_new(batch: DataFrame, batch_id: int, taken: str) -> DataFrame:
 
 RECORD_FIELDS = [("partition", "int"), ("offset", "bigint"), ("log_time", "timestamp"), ("value", "binary"),
                  ("user_id", "string"), ("content_id", "string"), ("event_type", "string"),
-                 ("dwell_time_ms", "int"), ("event_time", "string"), ("row_time", "timestamp"), ("reason", "string")]
+                 ("dwell_time_ms", "int"), ("event_time", "string"), ("row_time", "timestamp"), ("reason", "string"),
+                 ("mark", "timestamp")]
 RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS)
 
 
@@ -108,22 +109,26 @@ def start_record_stage(spark: SparkSession, interactions: str, records_table: st
     Each micro-batch enters the table whole and once, so downstream streams read every
     record exactly once. Payload bytes are kept only for rejected records. A folder named after the
     table, ending in ``_taken``, tells which records were read, how many usable events each
-    micro-batch added and their latest time.
+    micro-batch added and their latest time. ``mark`` is the watermark that a record met: the
+    latest event time of earlier micro-batches less the delay.
     """
     taken = f"{records_table}_taken"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            new = take_new(batch, batch_id, f"{taken}/ranges").select(*[name for name, _ in RECORD_FIELDS])
+            latest = read_published(spark, f"{taken}/latest", "row_time timestamp", before=batch_id).agg(F.max("row_time")).first()[0]
+            mark = F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {WATERMARK_DELAY}")
+            new = take_new(batch, batch_id, f"{taken}/ranges").withColumn("mark", mark).select(*[name for name, _ in RECORD_FIELDS])
             usable = append_once(new, records_table, batch_id).where(F.col("reason").isNull())
+            publish(usable.agg(F.greatest(F.max("row_time"), F.lit(latest).cast("timestamp")).alias("row_time")), f"{taken}/latest", batch_id)
             append_once(usable.agg(F.count("*").alias("events"), F.max(F.unix_millis("row_time")).alias("latest_event_ts")),
                         f"{taken}/events", batch_id)
         finally:
             batch.unpersist()
 
     records = record_stream(spark, interactions, max_files_per_trigger, spread_to)
-    return _start(records.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, available_now)
+    return start_query(records.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, available_now)
 
 
 def read_events_taken(spark: SparkSession, records_table: str) -> DataFrame:
@@ -131,15 +136,15 @@ def read_events_taken(spark: SparkSession, records_table: str) -> DataFrame:
     return read_table(spark, f"{records_table}_taken/events", "events long, latest_event_ts long")
 
 
-def decoded_event_stream(spark: SparkSession, records_table: str) -> DataFrame:
-    """Usable events of a decoded-record table, followed as a stream.
+def decoded_event_stream(spark: SparkSession, records_table: str, *more: str) -> DataFrame:
+    """Usable events of a decoded-record table, and ``more`` of its columns, followed as a stream.
 
     Each trigger takes every committed micro-batch of the record stage whole:
     splitting one by files would reorder events that arrived together and
     drop some as late that were not. Merging batches only counts more events.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
-    return reader.parquet(records_table).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    return reader.parquet(records_table).where(F.col("reason").isNull()).select(*EVENT_COLUMNS, *more)
 
 
 # ---------------------------------------------------------------- features
@@ -231,7 +236,7 @@ def start_feature_job(spark: SparkSession, records_table: str, feature_log: str,
         finally:
             batch.unpersist()
 
-    return _start(partials.writeStream.outputMode("append").foreachBatch(write_batch),
+    return start_query(partials.writeStream.outputMode("append").foreachBatch(write_batch),
                   checkpoint, available_now)
 
 
@@ -261,9 +266,7 @@ def start_feature_pipeline(spark: SparkSession, interactions: str, changelog: st
         query = start()
         queries.append(query)
         if available_now:
-            query.awaitTermination()
-            if query.exception() is not None:
-                raise RuntimeError(str(query.exception()))
+            finished(query)
     return queries
 
 
@@ -296,7 +299,7 @@ def start_decode_job(spark: SparkSession, interactions: str, events_table: str,
         finally:
             batch.unpersist()
 
-    return _start(records.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, available_now)
+    return start_query(records.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- table jobs
@@ -314,7 +317,7 @@ def start_content_snapshot(spark: SparkSession, changelog: str, table: str, chec
     """Keep the current content metadata (log order, upserts and deletes) in ``table``."""
     cl = decode.decode_changelog(stream_log(spark, changelog, max_files_per_trigger, spread_to), distinct=False)
     snapshot = meta.upsert_snapshot(cl)
-    return _start(snapshot.writeStream.outputMode("complete").foreachBatch(_table_writer(table)),
+    return start_query(snapshot.writeStream.outputMode("complete").foreachBatch(_table_writer(table)),
                   checkpoint, available_now)
 
 
@@ -323,7 +326,7 @@ def start_serving_job(spark: SparkSession, feature_log: str, table: str, checkpo
                  spread_to: int | None = None) -> StreamingQuery:
     """Keep the latest value per (entity, feature) of the feature log in ``table``."""
     records = decode.decode_feature_log(stream_log(spark, feature_log, max_files_per_trigger, spread_to), distinct=False)
-    return _start(store.latest_state(records).writeStream.outputMode("complete").foreachBatch(
+    return start_query(store.latest_state(records).writeStream.outputMode("complete").foreachBatch(
         _table_writer(table)), checkpoint, available_now)
 
 
@@ -332,7 +335,7 @@ def start_window_dedupe(spark: SparkSession, feature_log: str, table: str, check
                  spread_to: int | None = None) -> StreamingQuery:
     """Keep one record per (entity, feature, window label), last arrival winning."""
     records = decode.decode_feature_log(stream_log(spark, feature_log, max_files_per_trigger, spread_to), distinct=False)
-    return _start(store.last_write_per_window(records).writeStream.outputMode("complete").foreachBatch(
+    return start_query(store.last_write_per_window(records).writeStream.outputMode("complete").foreachBatch(
         _table_writer(table)), checkpoint, available_now)
 
 
@@ -345,12 +348,20 @@ def start_latest_event_time(spark: SparkSession, interactions: str, table: str,
     def finish(b: DataFrame) -> DataFrame:
         return b.select(F.coalesce("latest_event_ts", F.lit(0).cast("long")).alias("latest_event_ts"))
 
-    return _start(latest.writeStream.outputMode("complete").foreachBatch(_table_writer(table, finish)),
+    return start_query(latest.writeStream.outputMode("complete").foreachBatch(_table_writer(table, finish)),
                   checkpoint, available_now)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that follows its source, or one that stops after what is there now."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def finished(query: StreamingQuery) -> None:
+    """Wait until a query that stops by itself has ended; an error in it is raised here."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
