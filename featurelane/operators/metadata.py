@@ -25,8 +25,8 @@ from featurelane.operators.intervals import point_in_interval_join
 SNAPSHOT_COLUMNS = ["content_id", "category", "creator_id", "publish_timestamp"]
 
 
-def upsert_snapshot(changelog: DataFrame) -> DataFrame:
-    """Current state by log order: last record per key wins; a null value deletes.
+def last_changes(changelog: DataFrame) -> DataFrame:
+    """The last record of every key by log order, with ``is_delete`` for keys that were deleted.
 
     ``changelog`` is the decoded changelog; copies of a record are harmless
     here because they tie on offset with identical values.
@@ -35,9 +35,13 @@ def upsert_snapshot(changelog: DataFrame) -> DataFrame:
     last = usable.groupBy("content_key").agg(F.max_by(
         F.struct("is_delete", "category", "creator_id", "publish_timestamp", "log_time", "offset"),
         F.col("offset")).alias("r"))
-    return last.where(~F.col("r.is_delete")).select(
-        F.col("content_key").alias("content_id"), "r.category", "r.creator_id",
-        "r.publish_timestamp", "r.log_time", "r.offset")
+    return last.select(F.col("content_key").alias("content_id"), "r.category", "r.creator_id",
+                       "r.publish_timestamp", "r.log_time", "r.offset", "r.is_delete")
+
+
+def upsert_snapshot(changelog: DataFrame) -> DataFrame:
+    """Current state by log order: last record per key wins; a null value deletes."""
+    return last_changes(changelog).where(~F.col("is_delete")).drop("is_delete")
 
 
 def latest_published(changelog: DataFrame) -> DataFrame:

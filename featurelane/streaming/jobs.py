@@ -20,9 +20,9 @@ is run again after a failure (``featurelane.streaming.commits``). From there it
 can be sent on to any live log.
 
 Table jobs (content snapshot, serving state, per-window dedupe, latest event
-time) keep their result as streaming aggregation state and publish a new version
-of their table from it each trigger; old keys are never dropped, and readers only
-see complete versions (``featurelane.streaming.keyed``).
+time) keep their result as streaming aggregation state and publish the keys that
+each trigger changed; old keys are never dropped, and readers only see complete
+versions (``featurelane.streaming.keyed``).
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ from featurelane.sources import decode
 from featurelane.sources.decode import EVENT_COLUMNS
 from featurelane.sources.logs import stream_log
 from featurelane.streaming.commits import append_once, is_committed
-from featurelane.streaming.keyed import publish, read_published
+from featurelane.streaming.keyed import publish, publish_changes, read_published
 from featurelane.streaming.taken import RANGES, not_taken, with_records
 
 WATERMARK_DELAY = "30 seconds"
@@ -305,10 +305,12 @@ def start_decode_job(spark: SparkSession, interactions: str, events_table: str,
 # ---------------------------------------------------------------- table jobs
 
 
-def _table_writer(table: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+def _start_table(result: DataFrame, table: str, keys: list[str], checkpoint: str, available_now: bool,
+                 gone: str | None = None) -> StreamingQuery:
+    """Keep the rows of a streaming aggregation in ``table``; those marked by column ``gone`` leave it."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(finish(batch) if finish else batch, table, batch_id)
-    return write_batch
+        publish_changes(batch, table, batch_id, keys, gone)
+    return start_query(result.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
 
 
 def start_content_snapshot(spark: SparkSession, changelog: str, table: str, checkpoint: str,
@@ -316,9 +318,7 @@ def start_content_snapshot(spark: SparkSession, changelog: str, table: str, chec
                  spread_to: int | None = None) -> StreamingQuery:
     """Keep the current content metadata (log order, upserts and deletes) in ``table``."""
     cl = decode.decode_changelog(stream_log(spark, changelog, max_files_per_trigger, spread_to), distinct=False)
-    snapshot = meta.upsert_snapshot(cl)
-    return start_query(snapshot.writeStream.outputMode("complete").foreachBatch(_table_writer(table)),
-                  checkpoint, available_now)
+    return _start_table(meta.last_changes(cl), table, ["content_id"], checkpoint, available_now, "is_delete")
 
 
 def start_serving_job(spark: SparkSession, feature_log: str, table: str, checkpoint: str,
@@ -326,8 +326,7 @@ def start_serving_job(spark: SparkSession, feature_log: str, table: str, checkpo
                  spread_to: int | None = None) -> StreamingQuery:
     """Keep the latest value per (entity, feature) of the feature log in ``table``."""
     records = decode.decode_feature_log(stream_log(spark, feature_log, max_files_per_trigger, spread_to), distinct=False)
-    return start_query(store.latest_state(records).writeStream.outputMode("complete").foreachBatch(
-        _table_writer(table)), checkpoint, available_now)
+    return _start_table(store.latest_state(records), table, ["entity_id", "feature_name"], checkpoint, available_now)
 
 
 def start_window_dedupe(spark: SparkSession, feature_log: str, table: str, checkpoint: str,
@@ -335,8 +334,8 @@ def start_window_dedupe(spark: SparkSession, feature_log: str, table: str, check
                  spread_to: int | None = None) -> StreamingQuery:
     """Keep one record per (entity, feature, window label), last arrival winning."""
     records = decode.decode_feature_log(stream_log(spark, feature_log, max_files_per_trigger, spread_to), distinct=False)
-    return start_query(store.last_write_per_window(records).writeStream.outputMode("complete").foreachBatch(
-        _table_writer(table)), checkpoint, available_now)
+    keys = ["entity_id", "feature_name", "computed_at"]
+    return _start_table(store.last_write_per_window(records), table, keys, checkpoint, available_now)
 
 
 def start_latest_event_time(spark: SparkSession, interactions: str, table: str, checkpoint: str,
@@ -345,11 +344,10 @@ def start_latest_event_time(spark: SparkSession, interactions: str, table: str,
     """Keep the running maximum whole-second event time (epoch ms) in ``table``."""
     records = decode.interaction_records(stream_log(spark, interactions, max_files_per_trigger, spread_to))
     latest = mon.event_millis(records).agg(F.max("event_ms").alias("latest_event_ts"))
-    def finish(b: DataFrame) -> DataFrame:
-        return b.select(F.coalesce("latest_event_ts", F.lit(0).cast("long")).alias("latest_event_ts"))
 
-    return start_query(latest.writeStream.outputMode("complete").foreachBatch(_table_writer(table, finish)),
-                  checkpoint, available_now)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.select(F.coalesce("latest_event_ts", F.lit(0).cast("long")).alias("latest_event_ts")), table, batch_id)
+    return start_query(latest.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, available_now)
 
 
 def start_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
