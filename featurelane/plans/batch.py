@@ -15,6 +15,7 @@ from featurelane.operators import logstats
 from featurelane.operators import metadata as meta
 from featurelane.operators import monitor as mon
 from featurelane.operators import store
+from featurelane.operators.drift import feature_drift as drift_by_day
 from featurelane.operators.slowest import slowest_partition_watermark as slowest_watermark
 from featurelane.plans import inputs as inp
 from featurelane.session import new_work_dir
@@ -379,6 +380,11 @@ def feature_coverage(spark: SparkSession, base: str) -> DataFrame:
     return audit_ops.coverage(feature_log_dedupe(spark, base), audit_batch_side(spark, base))
 
 
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each feature's streamed values moved from one day to the next."""
+    return drift_by_day(feature_log_dedupe(spark, base))
+
+
 def skew_causes(spark: SparkSession, base: str) -> DataFrame:
     """Feature windows that are still open, lost late events or saw their metadata change."""
     events = inp.events(spark, base, materialize=True)

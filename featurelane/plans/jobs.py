@@ -3,6 +3,7 @@
 * ``run_backfill``   -- recompute all four features over the full history and
   write them as a feature table (replacing the previous run), with a
   quarantine of undecodable events.
+* ``run_training_set`` -- every interaction with the features known when it happened.
 * ``run_merge``      -- batch values of finished history and newer streamed windows
   as one feature table.
 * ``run_repair``     -- corrections where the serving state departs from batch.
@@ -30,6 +31,7 @@ from featurelane.operators import metadata as meta
 from featurelane.operators import store
 from featurelane.operators.encode import encode_feature_records
 from featurelane.operators.lateness import closed_by
+from featurelane.operators.training import training_set
 from featurelane.plans import inputs as inp
 from featurelane.session import build_session, new_work_dir
 from featurelane.sources import decode
@@ -135,6 +137,20 @@ def run_repair(spark: SparkSession, interactions: str, changelog: str, feature_l
     return written
 
 
+def run_training_set(spark: SparkSession, interactions: str, changelog: str, output: str, work: str | None = None) -> DataFrame:
+    """Write every interaction with the features that were complete when it happened, replacing ``output``."""
+    events, _ = decode_once(spark, interactions, work or new_work_dir(spark, "training_set"))
+    versions = meta.versions(decode.decode_changelog(read_log(spark, changelog)))
+    training_set(events, meta.enrich_as_of(events, versions)).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
+def training_set_job(spark: SparkSession, base: str) -> DataFrame:
+    """The training set of a folder of landed tables, in a fresh output folder."""
+    return run_training_set(spark, f"{base}/{inp.INTERACTION_LOG}.parquet", f"{base}/{inp.CONTENT_CHANGELOG}.parquet",
+                            f"{new_work_dir(spark, 'training_set_output')}/rows")
+
+
 def hybrid_feature_job(spark: SparkSession, base: str, cutoff: str = "2024-05-08T00:00:00Z") -> DataFrame:
     """Batch history and newer streamed windows in one table, into a fresh output folder."""
     return run_merge(spark, f"{base}/{inp.INTERACTION_LOG}.parquet", f"{base}/{inp.CONTENT_CHANGELOG}.parquet",
@@ -183,6 +199,16 @@ def main(argv: list[str] | None = None) -> int:
     for p in (m, r):
         for name in ("--interactions", "--changelog", "--feature-log", "--output"):
             p.add_argument(name, required=True)
+    t = sub.add_parser("training-set", help="write every interaction with the features that were complete when it happened")
+    i = sub.add_parser("load", help="bring a stored feature table up to date with newly landed records")
+    for p in (t, i):
+        for name in ("--interactions", "--changelog", "--output"):
+            p.add_argument(name, required=True)
+    i.add_argument("--state", required=True, help="folder of what earlier loads read")
+    c = sub.add_parser("capture-late", help="write features of closed windows and the events they left out")
+    c.add_argument("--interactions", required=True)
+    c.add_argument("--work", required=True, help="folder for features, late events, decoded records and checkpoints")
+    c.add_argument("--max-files", type=int, help="interaction files per micro-batch")
     f = sub.add_parser("stream-features", help="run the streaming feature job")
     f.add_argument("--interactions", required=True)
     f.add_argument("--changelog", required=True)
@@ -210,6 +236,14 @@ def main(argv: list[str] | None = None) -> int:
         summary.show(truncate=False)
     elif args.job == "merge":
         run_merge(spark, args.interactions, args.changelog, args.feature_log, args.output, args.cutoff)
+    elif args.job == "training-set":
+        run_training_set(spark, args.interactions, args.changelog, args.output)
+    elif args.job == "load":
+        from featurelane.plans.incremental import run_load
+        run_load(spark, args.interactions, args.changelog, args.output, args.state).groupBy("change").count().show()
+    elif args.job == "capture-late":
+        from featurelane.streaming.late import run_late_capture
+        run_late_capture(spark, args.interactions, args.work, args.max_files)
     elif args.job == "repair":
         run_repair(spark, args.interactions, args.changelog, args.feature_log, args.output)
     else:
