@@ -40,17 +40,16 @@ from featurelane.sources.logs import RECORD_ID, read_log
 
 
 def decode_once(spark: SparkSession, interactions: str, work: str) -> tuple[DataFrame, DataFrame]:
-    """Decode the interaction log into a written table; return (events, rejected).
+    """Decode the interaction log into a written table of distinct records; return (events, rejected).
 
     Payload bytes are kept only for rejected rows, so the table stays compact.
     """
-    records = decode.interaction_records(read_log(spark, interactions))
+    records = decode.interaction_records(read_log(spark, interactions)).dropDuplicates(RECORD_ID)
     path = f"{work}/decoded_interactions"
     records.write.mode("overwrite").parquet(path)
     decoded = spark.read.parquet(path)
-    events = decoded.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates(RECORD_ID)
-    rejected = (decoded.where(F.col("reason").isNotNull())
-                .select("partition", "offset", "log_time", "reason", "value").dropDuplicates(RECORD_ID))
+    events = decoded.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    rejected = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "log_time", "reason", "value")
     return events, rejected
 
 
