@@ -21,6 +21,7 @@ from featurelane.llm.tables import labelled_sample, schema_with
 from featurelane.llm.words import small_batches, text_buffers
 
 PARSE_LENGTH = 512      # letters parsed side by side; a phrase ends at such a border
+EXCERPT = 4000          # characters of a training text, from a place in it that a hash chooses
 
 
 def suffix_automaton(codes: Iterable[int], alphabet: int) -> np.ndarray:
@@ -58,7 +59,7 @@ class LanguageModel:
     """Automata of all languages in one table of transitions; language k begins at ``roots[k]``."""
 
     languages: tuple[str, ...]
-    letters: np.ndarray         # code of each character up to U+FFFF; 0 where it isn't a letter
+    letters: np.ndarray         # code of each character; 0 where it isn't a letter
     moves: np.ndarray
     roots: np.ndarray
 
@@ -69,32 +70,36 @@ def _letters_of(column: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.n
     data, bounds = text_buffers(lower)
     characters = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
     begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
-    codes = letters[np.minimum(characters, 0xFFFF)]
-    kept = codes != 0
-    kept[1:] |= codes[:-1] != 0
+    codes = letters[characters]
+    after = np.append(False, codes != 0)[:-1] if len(codes) else np.zeros(0, dtype=bool)
+    after[begins[:-1][begins[:-1] < len(codes)]] = False        # the letter before a row's first character isn't its own
+    kept = (codes != 0) | after
     return codes[kept], np.concatenate([[0], np.cumsum(kept)])[begins]
 
 
 def train_languages(labelled: DataFrame, letters_per_language: int = 40_000) -> LanguageModel:
     """Learn from ``labelled`` (text, label), a bounded sample whose label is a language.
 
-    Each language's automaton holds up to ``letters_per_language`` letters, taken from
-    the shorter half of its sample's texts first, so that many texts have a part in it.
+    Each language's automaton holds up to ``letters_per_language`` letters. All sampled texts
+    share them evenly, each with an excerpt from anywhere in it; what short texts leave goes
+    to longer ones.
     """
     texts: dict[str, list[str]] = {}
-    for row in labelled.select("label", F.substring("text", 1, 4000).alias("text")).collect():
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
+    for row in labelled.select("label", F.substring("text", place, F.lit(EXCERPT)).alias("text")).collect():
         texts.setdefault(row["label"], []).append(row["text"].lower())
-    known = sorted({c for found in texts.values() for text in found for c in text if c.isalpha() and ord(c) < 0xFFFF})
-    letters = np.zeros(0x10000, dtype=np.uint16)
-    every = np.array([chr(c).isalpha() for c in range(0x10000)])
-    letters[every] = len(known) + 1     # letters that no language uses
+    known = sorted({c for found in texts.values() for text in found for c in text if c.isalpha()})
+    every = np.array([chr(c).isalpha() for c in range(0x110000)])
+    letters = np.where(every, len(known) + 1, 0).astype(np.uint32)     # the last code is that of letters no language uses
     letters[[ord(c) for c in known]] = np.arange(1, len(known) + 1)
     tables, roots = [], []
     for language in sorted(texts):
-        column = pa.array(sorted(texts[language], key=lambda t: (len(t), t)))
-        codes, _ = _letters_of(column, letters)
-        middle = max(0, (len(codes) - letters_per_language) // 2)
-        table = suffix_automaton(codes[middle:middle + letters_per_language].tolist(), len(known) + 2)
+        parts, left = [], letters_per_language
+        for k, text in enumerate(sorted(texts[language], key=lambda t: (len(t), t))):
+            parts.append(text[:left // (len(texts[language]) - k)])
+            left -= len(parts[-1])
+        codes, _ = _letters_of(pa.array(parts), letters)
+        table = suffix_automaton(codes.tolist(), len(known) + 2)
         roots.append(sum(len(t) for t in tables))
         tables.append(np.where(table >= 0, table + roots[-1], -1).astype(np.int32))
     width = len(known) + 2
