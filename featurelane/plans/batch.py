@@ -324,7 +324,7 @@ def late_drops_by_partition(spark: SparkSession, base: str) -> DataFrame:
 
 def hot_entities(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
     """Users and content items with the most events, with their share of all events."""
-    return logstats.hot_entities(inp.events(spark, base), top)
+    return logstats.hot_entities(inp.events(spark, base, materialize=True), top)
 
 
 def _kept_and_full(spark: SparkSession, base: str) -> DataFrame:
