@@ -32,7 +32,7 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
     """Unit centroids of a spherical k-means over unit vectors."""
     centroids = sample[np.random.default_rng(3).permutation(len(sample))[:cells]].copy()
     for _ in range(rounds):
-        nearest = (sample @ centroids.T).argmax(axis=1)
+        nearest = np.concatenate([(sample[k:k + BLOCK] @ centroids.T).argmax(axis=1) for k in range(0, len(sample), BLOCK)])
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, sample)
         size = np.linalg.norm(sums, axis=1)
@@ -134,7 +134,9 @@ def near_duplicate_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     rows = saved(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
                  .mapInArrow(_unit_vectors, "vec_id long, unit binary"))
     usable = rows.where("vec_id is not null and unit is not null")
-    classes = saved(usable.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    # Equal vectors are one class with a number of its own: several classes may hold the same vec_id.
+    classes = saved(usable.groupBy("unit").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies"))
+                    .withColumn("id", F.monotonically_increasing_id()))
     found = [_links_of_width(classes.where(F.length("unit") == row["width"]), row["n"], cosine)
              for row in classes.groupBy(F.length("unit").alias("width")).agg(F.count("*").alias("n")).collect()]
     out = usable.select("vec_id").limit(0).selectExpr("vec_id as a", "vec_id as b", "vec_id as links")
@@ -143,10 +145,13 @@ def near_duplicate_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     linked = saved(out)
     counts = linked.groupBy("a").agg(F.sum("links").alias("links"))
     groups = connected_components(linked.select("a", "b"))
-    result = saved(classes.join(counts, classes["id"] == counts["a"], "left")
+    placed = saved(classes.join(counts, classes["id"] == counts["a"], "left")
                    .join(groups, classes["id"] == groups["node"], "left")
-                   .select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                           F.coalesce("component", "id").alias("component_id")))
+                   .select("unit", "smallest", "component",
+                           (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    first = placed.where("component is not null").groupBy("component").agg(F.min("smallest").alias("first"))
+    result = saved(placed.join(first, "component", "left")
+                   .select("unit", "n_links", F.coalesce("first", "smallest").alias("component_id")))
     usable_row = F.col("vec_id").isNotNull()
     return (rows.join(result, "unit", "left")
             .select("vec_id", F.when(usable_row, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),

@@ -104,5 +104,12 @@ def test_vector_groups_match_brute_force(spark, monkeypatch, cell, block):
         i: (sum(i in e for e in links), expected[i], expected[i] == i) for i in units}
 
 
+def test_rows_that_share_an_id_are_vectors_of_their_own(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0]), (0, [0.0, 9.0]), (4, [-1.0, 0.0])]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in found) == [
+        (0, 2, 0, True), (1, 1, 1, True), (1, 2, 0, False), (2, 1, 1, False), (3, 2, 0, False), (4, 0, 4, True)]
+
+
 def test_vector_groups_of_an_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
