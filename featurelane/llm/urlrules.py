@@ -16,7 +16,8 @@ from pyspark.sql.window import Window
 from featurelane.llm.tables import saved
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SHARES = 32     # parts into which the urls of each host are dealt
+SHARES = 32             # parts into which the urls of each host are dealt, at least
+SHARE_URLS = 200_000    # urls of a host in each part, at most about
 
 
 def url_host(url: Column) -> Column:
@@ -75,11 +76,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", o
                           lambda n: F.array_join(F.slice(F.split("host", "\\."), -n, n), "."))
     entered = (urls.select("id", F.col("host").alias("own_host"), "path", F.explode(parents).alias("host"))
                .join(clean.select("host").distinct(), "host", "left_semi"))
-    share = F.pmod(F.xxhash64("id", "own_host", "path"), F.lit(SHARES)).cast("int")
-    points = entered.select("host", share.alias("share"), _key(F.col("host"), F.col("path")).alias("key"),
+    shares = F.greatest(F.lit(SHARES), F.ceil(F.count("*") / SHARE_URLS)).cast("int")
+    hosts = saved(entered.groupBy("host").agg(shares.alias("shares")))
+    share = F.pmod(F.xxhash64("id", "own_host", "path"), F.col("shares")).cast("int")
+    points = entered.join(hosts, "host").select("host", share.alias("share"), _key(F.col("host"), F.col("path")).alias("key"),
                             F.lit(2).alias("turn"), F.lit(None).cast(clean.schema["active"].dataType).alias("active"),
                             "id", "own_host", "path")
-    edges = _boundaries(clean).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    edges = (_boundaries(clean).join(hosts, "host")
+             .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares"))
     sweep = Window.partitionBy("host", "share").orderBy("key", "turn").rowsBetween(Window.unboundedPreceding, 0)
     swept = (points.unionByName(edges, allowMissingColumns=True)
              .withColumn("active", F.last("active", ignorenulls=True).over(sweep))
