@@ -9,6 +9,7 @@ get equal rates, so the steps run on the tokens summed by posterior.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,9 +22,12 @@ from featurelane.llm.tables import saved, schema_with, spread_hash
 from featurelane.llm.words import small_batches, text_buffers, word_spans
 
 BLOCK = 512         # bytes of text classified at once
+SLICE = 4096        # blocks whose bytes are weighed together, so that long texts need no more memory
 STEPS = 32          # posteriors are rounded to multiples of 1 / STEPS
 PAIRS = 1 << 16
 
+log = logging.getLogger(__name__)
+
 
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     lower = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
@@ -72,9 +76,12 @@ def _posteriors(model: DomainModel, data: np.ndarray, bounds: np.ndarray) -> np.
     if len(owner):
         start = bounds[:-1][owner] + place * BLOCK
         end = np.minimum(start + BLOCK, bounds[1:][owner] - 1)
-        sums = np.zeros((len(data), len(model.domains)))
-        np.cumsum(model.weights[_byte_pairs(data)], axis=0, dtype=float, out=sums[1:])
-        likely = sums[end] - sums[start]
+        likely = np.empty((len(owner), len(model.domains)))
+        for k in range(0, len(owner), SLICE):
+            one, low, high = slice(k, k + SLICE), start[k], end[k:k + SLICE][-1]
+            sums = np.zeros((high - low + 1, len(model.domains)))
+            np.cumsum(model.weights[_byte_pairs(data[low:high + 1])], axis=0, dtype=float, out=sums[1:])
+            likely[one] = sums[end[one] - low] - sums[start[one] - low]
         likely = np.exp(likely - likely.max(axis=1, keepdims=True))
         likely *= ((end - start) / likely.sum(axis=1))[:, None]
         full = blocks > 0
@@ -110,9 +117,13 @@ def smoothed_targets(tokens: np.ndarray, exponent: float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Steps of the descent; replaying them gives the rate of any posterior."""
+    """Steps of the descent; replaying them gives the rate of any posterior.
+
+    ``miss`` is how far the worst domain stays from its target, as a share of its own tokens.
+    """
 
     steps: tuple[tuple[float, ...], ...]
+    miss: float = 0.0
 
     def rate(self, posterior: Column) -> Column:
         """The rate of documents with this posterior."""
@@ -132,7 +143,8 @@ def fit_rates(memberships: DataFrame, domains: int, exponent: float | None = Non
 
     ``targets`` are tokens by domain, in order of name; without them the domains' own
     tokens are smoothed by ``exponent``. The sum of squared relative misses falls with
-    each step of length one, because the gradient averages misses over posteriors.
+    each step of length one, because the gradient averages misses over posteriors. Targets
+    that no rates can reach, or not within ``max_steps``, are logged as a warning.
     """
     cells = saved(memberships.groupBy("mix_posterior").agg(F.sum("mix_words").cast("double").alias("tokens")))
 
@@ -146,13 +158,16 @@ def fit_rates(memberships: DataFrame, domains: int, exponent: float | None = Non
     present = own > 0
     steps: list[tuple[float, ...]] = []
     now = own
-    while len(steps) < max_steps:
+    while True:
         miss = np.where(present, (now - target) / np.where(present, own, 1), 0.0)
-        if np.abs(miss).max(initial=0) < tolerance:
+        worst = float(np.abs(miss).max(initial=0))
+        if worst < tolerance or len(steps) == max_steps:
             break
         steps.append(tuple(miss.tolist()))
         now = totals(Mixture(tuple(steps)).rate(F.col("mix_posterior")))
-    return Mixture(tuple(steps))
+    if worst >= max(tolerance, 0.01):
+        log.warning("after %d steps a domain is still %.1f %% of its tokens away from its target", len(steps), 100 * worst)
+    return Mixture(tuple(steps), worst)
 
 
 def with_rates(docs: DataFrame, labelled: DataFrame, exponent: float | None = 0.7,

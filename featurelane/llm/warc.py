@@ -12,6 +12,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 import zstandard
@@ -23,6 +24,7 @@ from featurelane.llm.tables import saved
 DICTIONARY_FRAME = 0x184D2A5D
 # An empty skippable frame: magic number 0x184D2A50 and length 0, all of it ASCII.
 BETWEEN = "P*M\x18\0\0\0\0"
+ARCHIVE_FRAMES = 20_000  # frames of an archive, its dictionary included
 DICTIONARY_BYTES = 16_384
 SAMPLE_BYTES = 1 << 20
 FED_BYTES = 1 << 14      # compressed bytes given to the decompressor at once
@@ -93,22 +95,27 @@ def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
         return None
 
 
-def _frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _archives(frames: int):
+    """The frames of one archive after another; each but the last has as many as ``frames`` says."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (record_bytes(row) for batch in batches for k in range(0, len(batch), 64) for row in batch.slice(k, 64).to_pylist())
+        for record in rows:
+            yield from _archive(chain([record], islice(rows, frames - 2)))
+    return run
+
+
+def _archive(rows: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
     """The dictionary frame and a frame per record of one archive, holding back only the first records."""
-    rows = (record_bytes(row) for batch in batches for k in range(0, len(batch), 64) for row in batch.slice(k, 64).to_pylist())
     first, size = [], 0
     for record in rows:
         first.append(record)
         size += len(record)
         if size >= SAMPLE_BYTES:
             break
-    if not first:
-        return
     dictionary = _dictionary([r[:SAMPLE_BYTES // 8] for r in first])
-    out = []
-    if dictionary:
-        raw = dictionary.as_bytes()
-        out.append(struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw)
+    raw = dictionary.as_bytes() if dictionary else b""
+    # Without a dictionary an empty frame takes its place, so that archives end where files do.
+    out = [struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw if raw else b""]
     writer = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_checksum=True)
     held = 0
     for records in (first, rows):
@@ -122,15 +129,17 @@ def _frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"frame": pa.array(out, pa.binary())})
 
 
-def write_archives(records: DataFrame, path: str) -> None:
-    """Write ``records`` as one archive per partition under ``path``.
+def write_archives(records: DataFrame, path: str, frames: int = ARCHIVE_FRAMES) -> None:
+    """Write ``records`` as archives of at most ``frames`` frames, two at least, under ``path``.
+
+    Each has a dictionary of its own and is small enough to be read by one task.
 
     Columns: record_id, record_type (response or revisit), target_uri, refers_to,
     payload_digest (SHA-1 in hexadecimal), payload_bytes and payload (binary). A null payload is empty.
     """
     columns = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest", "payload_bytes", "payload"]
-    (records.select(*columns).mapInArrow(_frames, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", BETWEEN).option("maxRecordsPerFile", 0).text(path))
+    (records.select(*columns).mapInArrow(_archives(frames), "frame binary").select(F.col("frame").cast("string"))
+     .write.option("lineSep", BETWEEN).option("maxRecordsPerFile", frames).text(path))
 
 
 def frames_of(data: bytes) -> Iterator[bytes]:

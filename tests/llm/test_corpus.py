@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import struct
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -27,11 +28,13 @@ PAGES = [(1, "http://a/", "<p>one</p>"), (2, "http://b/", "<p>one</p>"), (5, "ht
          (6, "http://é/", "é" * 40000), (5, "http://c/", "<p>one</p>"), (None, "http://e/", "<p>one</p>"), (7, "http://f/", "\r\n\r\n")]
 
 
-@pytest.mark.parametrize("least, parts", [(0, 1), (11, 3)])
-def test_archives_give_back_every_page(spark, tmp_path, least, parts):
+@pytest.mark.parametrize("least, parts, frames", [(0, 1, 20_000), (11, 3, 20_000), (0, 1, 4), (0, 2, 2)])
+def test_archives_give_back_every_page(spark, tmp_path, least, parts, frames):
     pages = spark.createDataFrame([(*p, "clash") for p in PAGES], "page_id long, url string, html string, payload string")
     path = str(tmp_path / "archives")
-    warc.write_archives(warc.page_records(pages, least).repartition(parts), path)
+    warc.write_archives(warc.page_records(pages, least).repartition(parts), path, frames)
+    if parts == 1:
+        assert len(list((tmp_path / "archives").glob("part-*"))) == math.ceil(len(PAGES) / (frames - 1))
     rows = warc.read_archives(spark, path).collect()
     assert all(r["problem"] is None for r in rows)
     expected = []
@@ -143,6 +146,27 @@ def test_mixture_reaches_its_targets(spark):
     assert mixing.with_rates(odd.limit(0), docs).count() == 0
 
 
+def test_rates_say_when_targets_are_out_of_reach(spark, caplog):
+    members = spark.createDataFrame([(100, [16, 16])], "mix_words long, mix_posterior array<int>")
+    assert mixing.fit_rates(members, 2, targets=[100.0, 100.0]).miss < 1e-3 and not caplog.records
+    assert mixing.fit_rates(members, 2, targets=[100.0, 0.0]).miss > 0.9 and "away from its target" in caplog.text
+
+
+def test_memory_of_memberships_does_not_grow_with_a_text(monkeypatch):
+    rng = np.random.default_rng(3)
+    model = mixing.DomainModel(tuple("abcd"), rng.normal(size=(mixing.PAIRS, 4)).astype(np.float32))
+    data = rng.integers(97, 123, 20_000_000).astype(np.uint8)
+    tracemalloc.start()
+    long = mixing._posteriors(model, data, np.array([0, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200_000_000 and long.sum() == pytest.approx(1)
+    bounds = np.array([0, 5, 5, 6, 40_000, 90_001])
+    whole = mixing._posteriors(model, data[:90_001], bounds)
+    monkeypatch.setattr(mixing, "SLICE", 7)
+    assert np.allclose(whole, mixing._posteriors(model, data[:90_001], bounds))
+
+
 TEXTS = ["", " ", "  ", "a b", " a", "a ", "a  b", "a \n b", "a\n b", "a\n\n b", "a\n ", "\n a", "a\t b", "it's 's ok 'll x", "é ü ²3 ½ x_y __",
          "a  b", "a b", "a. b\n\nc  d,", "日本 語 1२", "<|endoftext|>x", "one, two. three.", "  a  "]
 
