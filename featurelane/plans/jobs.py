@@ -7,6 +7,7 @@
 * ``run_merge``      -- batch values of finished history and newer streamed windows
   as one feature table.
 * ``run_repair``     -- corrections where the serving state departs from batch.
+* ``run_publish_state`` -- the latest feature values as a table for lookups by entity.
 * ``run_skew_audit`` -- read the three logs, recompute the features and compare
   them with the streamed feature log, writing the audit and its summary.
 
@@ -28,18 +29,19 @@ from featurelane.operators import audit as audit_ops
 from featurelane.operators import features as feat
 from featurelane.operators import logstats
 from featurelane.operators import metadata as meta
-from featurelane.operators import store
+from featurelane.operators import serving, store
 from featurelane.operators.encode import encode_feature_records
 from featurelane.operators.lateness import closed_by
 from featurelane.operators.training import training_set
 from featurelane.plans import inputs as inp
 from featurelane.session import build_session, new_work_dir
 from featurelane.sources import decode
+from featurelane.sources.cuts import log_ends, up_to
 from featurelane.sources.decode import EVENT_COLUMNS
-from featurelane.sources.logs import RECORD_ID, read_log
+from featurelane.sources.logs import RECORD_ID, landed_log, read_log
 
 
-def decode_once(spark: SparkSession, interactions: str, work: str) -> tuple[DataFrame, DataFrame]:
+def decode_once(spark: SparkSession, interactions: str | DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
     """Decode the interaction log into a written table of distinct records; return (events, rejected).
 
     Payload bytes are kept only for rejected rows, so the table stays compact.
@@ -73,28 +75,34 @@ def run_backfill(spark: SparkSession, interactions: str, changelog: str, output:
 
 
 def run_skew_audit(spark: SparkSession, interactions: str, changelog: str, feature_log: str,
-                   output: str, work: str | None = None) -> tuple[DataFrame, DataFrame]:
+                   output: str, work: str | None = None, ends: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The batch check: counts, recomputation and comparison. Returns (audit, summary).
 
+    The ends of the three logs are recorded in ``output/ends`` first, and nothing that lands
+    later is read. ``ends`` names the recorded ends of an earlier run, to repeat that run.
     With no interaction records there is nothing to compare: the audit is empty.
     """
     work = work or new_work_dir(spark, "skew_audit")
-    logs = {inp.INTERACTION_LOG: read_log(spark, interactions),
-            inp.CONTENT_CHANGELOG: read_log(spark, changelog),
-            inp.FEATURE_LOG: read_log(spark, feature_log)}
+    landed = {inp.INTERACTION_LOG: landed_log(spark, interactions),
+              inp.CONTENT_CHANGELOG: landed_log(spark, changelog),
+              inp.FEATURE_LOG: landed_log(spark, feature_log)}
+    cut = spark.read.parquet(ends) if ends else log_ends(landed)
+    cut.coalesce(1).write.mode("errorifexists" if ends else "overwrite").parquet(f"{output}/ends")
+    cut = spark.read.parquet(f"{output}/ends")
+    logs = {name: up_to(log, cut, name) for name, log in landed.items()}
     counts = logstats.log_counts(logs)
     counts.write.mode("overwrite").parquet(f"{output}/log_counts")
     interaction_records = (spark.read.parquet(f"{output}/log_counts")
                            .where(F.col("log") == inp.INTERACTION_LOG).select("records").first()[0])
-    events, _ = decode_once(spark, interactions, work)
+    events, _ = decode_once(spark, logs[inp.INTERACTION_LOG], work)
     if not interaction_records:
         events = events.limit(0)
-    cl = decode.decode_changelog(logs[inp.CONTENT_CHANGELOG], distinct=False)
+    cl = decode.decode_changelog(read_log(spark, logs[inp.CONTENT_CHANGELOG]), distinct=False)
     values = batch_feature_values(events, cl)
     lo = logstats.event_time_bounds(events).select("lo").scalar()
     batch = values.where((F.col("feature_name") != feat.ENGAGEMENT_RATE) | (F.col("window.start") >= lo)).select(
         "entity_id", "feature_name", window_label(F.col("window.end")).alias("computed_at"), "feature_value")
-    stream = store.last_write_per_window(decode.decode_feature_log(logs[inp.FEATURE_LOG], distinct=False))
+    stream = store.last_write_per_window(decode.decode_feature_log(read_log(spark, logs[inp.FEATURE_LOG]), distinct=False))
     audit = audit_ops.compare(stream, batch)
     if not interaction_records:
         audit = audit.limit(0)
@@ -179,6 +187,19 @@ def batch_skew_audit_job(spark: SparkSession, base: str) -> DataFrame:
     return audit
 
 
+def run_publish_state(spark: SparkSession, feature_log: str, output: str, buckets: int = serving.BUCKETS) -> DataFrame:
+    """Write the latest state of the feature log to a new folder, laid out for lookups by entity."""
+    serving.publish_state(store.latest_state(decode.decode_feature_log(read_log(spark, feature_log), distinct=False)),
+                          output, buckets)
+    return serving.published_state(spark, output, buckets)
+
+
+def state_lookup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the latest state into a fresh folder and answer all lookup requests from it."""
+    state = run_publish_state(spark, f"{base}/{inp.FEATURE_LOG}.parquet", f"{new_work_dir(spark, 'feature_state')}/state")
+    return store.lookup(inp.lookup_requests(spark, base), state, inp.latest_receipt(spark, base))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="featurelane", description="Batch feature jobs.")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -192,6 +213,14 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--changelog", required=True)
     a.add_argument("--feature-log", required=True)
     a.add_argument("--output", required=True)
+    a.add_argument("--ends", help="recorded ends (OUTPUT/ends) of an earlier audit, to repeat it on the same records")
+    p = sub.add_parser("publish-state", help="write the latest feature values to a new folder, laid out for lookups")
+    p.add_argument("--feature-log", required=True)
+    e = sub.add_parser("lookup", help="show the latest feature values of one entity")
+    e.add_argument("--entity", required=True)
+    for p in (p, e):
+        p.add_argument("--state", required=True, help="folder of the published state")
+        p.add_argument("--buckets", type=int, default=serving.BUCKETS, help="the same for publishing and lookups")
     m = sub.add_parser("merge", help="write batch history and newer streamed windows as one feature table")
     m.add_argument("--cutoff", required=True, help="end of the last window taken from batch, e.g. 2024-05-08T00:00:00Z")
     r = sub.add_parser("repair", help="write corrections of the serving state as feature-log records")
@@ -231,8 +260,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "backfill":
         run_backfill(spark, args.interactions, args.changelog, args.output, args.quarantine)
     elif args.job == "audit":
-        _, summary = run_skew_audit(spark, args.interactions, args.changelog, args.feature_log, args.output)
+        _, summary = run_skew_audit(spark, args.interactions, args.changelog, args.feature_log, args.output, ends=args.ends)
         summary.show(truncate=False)
+    elif args.job == "publish-state":
+        run_publish_state(spark, args.feature_log, args.state, args.buckets)
+    elif args.job == "lookup":
+        serving.entity_state(serving.published_state(spark, args.state, args.buckets), args.entity).show(1000, truncate=False)
     elif args.job == "merge":
         run_merge(spark, args.interactions, args.changelog, args.feature_log, args.output, args.cutoff)
     elif args.job == "training-set":

@@ -44,6 +44,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def landed_log(spark: SparkSession, log: str | DataFrame) -> DataFrame:
+    """A log with its fixed envelope as it lies, from landed Parquet files or a ready DataFrame."""
+    return log.select(*LOG_SCHEMA.names) if isinstance(log, DataFrame) else spark.read.schema(LOG_SCHEMA).parquet(log)
+
+
 def read_log(spark: SparkSession, log: str | DataFrame) -> DataFrame:
     """A log with its fixed envelope, from landed Parquet files or a ready DataFrame.
 
@@ -51,7 +56,7 @@ def read_log(spark: SparkSession, log: str | DataFrame) -> DataFrame:
     decodes in a single task. For such logs the setting ``spark.featurelane.decodeTasks``
     deals the raw records to that many tasks; without it none are shuffled.
     """
-    df = log.select(*LOG_SCHEMA.names) if isinstance(log, DataFrame) else spark.read.schema(LOG_SCHEMA).parquet(log)
+    df = landed_log(spark, log)
     tasks = spark.conf.get(DECODE_TASKS, None)
     return df.repartition(int(tasks)) if tasks else df
 
