@@ -76,14 +76,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", o
                           lambda n: F.array_join(F.slice(F.split("host", "\\."), -n, n), "."))
     entered = (urls.select("id", F.col("host").alias("own_host"), "path", F.explode(parents).alias("host"))
                .join(clean.select("host").distinct(), "host", "left_semi"))
-    shares = F.greatest(F.lit(SHARES), F.ceil(F.count("*") / SHARE_URLS)).cast("int")
-    hosts = saved(entered.groupBy("host").agg(shares.alias("shares")))
-    share = F.pmod(F.xxhash64("id", "own_host", "path"), F.col("shares")).cast("int")
-    points = entered.join(hosts, "host").select("host", share.alias("share"), _key(F.col("host"), F.col("path")).alias("key"),
+    # Each of these hosts has millions of urls, so they are few enough to broadcast.
+    large = F.broadcast(saved(entered.groupBy("host").agg(F.ceil(F.count("*") / SHARE_URLS).cast("int").alias("shares"))
+                              .where(F.col("shares") > SHARES)))
+    shares = F.coalesce("shares", F.lit(SHARES))
+    share = F.pmod(F.xxhash64("id", "own_host", "path"), shares).cast("int")
+    points = entered.join(large, "host", "left").select("host", share.alias("share"), _key(F.col("host"), F.col("path")).alias("key"),
                             F.lit(2).alias("turn"), F.lit(None).cast(clean.schema["active"].dataType).alias("active"),
                             "id", "own_host", "path")
-    edges = (_boundaries(clean).join(hosts, "host")
-             .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares"))
+    edges = (_boundaries(clean).join(large, "host", "left")
+             .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares"))
     sweep = Window.partitionBy("host", "share").orderBy("key", "turn").rowsBetween(Window.unboundedPreceding, 0)
     swept = (points.unionByName(edges, allowMissingColumns=True)
              .withColumn("active", F.last("active", ignorenulls=True).over(sweep))
