@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelane.llm.tables import saved
+from featurelane.llm.tables import saved_in_loop
 
 
 def _rank(node: str, turn: int):
@@ -22,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order changes at random, so the number of edges falls by a steady factor
     whatever the graph looks like. Rows with a null or equal ends link nothing.
     """
-    edges = saved(edges.select("a", "b").where("a <> b").distinct())
-    labels = saved(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    edges = saved_in_loop(edges.select("a", "b").where("a <> b").distinct())
+    labels = saved_in_loop(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                    .withColumn("component", F.col("node")))
     turn = 0
     while not edges.isEmpty():
@@ -33,15 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
                   .select(F.col("a").alias("old"),
                           F.when(F.col("other.rank") < _rank("a", turn), F.col("other.id"))
                           .otherwise(F.col("a")).alias("new")))
-        joined = saved(joined.where("old <> new"))
+        joined = saved_in_loop(joined.where("old <> new"))
         renamed = edges
         for end in ("a", "b"):
             renamed = (renamed.join(joined.withColumnRenamed("old", end), end, "left")
                        .withColumn(end, F.coalesce("new", end)).drop("new"))
-        edges = saved(renamed.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                      .distinct())
-        labels = saved(labels.join(joined, labels["component"] == joined["old"], "left")
-                       .select("node", F.coalesce("new", "component").alias("component")))
+        edges = saved_in_loop(renamed.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                              .distinct())
+        labels = saved_in_loop(labels.join(joined, labels["component"] == joined["old"], "left")
+                               .select("node", F.coalesce("new", "component").alias("component")))
         turn += 1
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return labels.join(saved(smallest), "component").select("node", F.col("smallest").alias("component"))
+    return labels.join(saved_in_loop(smallest), "component").select("node", F.col("smallest").alias("component"))

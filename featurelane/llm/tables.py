@@ -19,6 +19,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved_in_loop(df: DataFrame) -> DataFrame:
+    """``saved``, and without Spark's estimate of the size.
+
+    A join is taken to be as large as the product of its sides. In a loop of joins that
+    number gets several times as many digits each turn, until it fills the driver's memory.
+    """
+    spark, rows = df.sparkSession, saved(df)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.toJavaRDD(), rows.schema()), spark)
+
+
 def schema_with(df: DataFrame, more: str) -> StructType:
     """The schema of ``df`` followed by the columns of the schema text ``more``."""
     return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])

@@ -35,6 +35,11 @@ def test_components(spark, edges):
     assert {r["node"]: r["component"] for r in found} == components({n for e in real for n in e}, real)
 
 
+def test_size_estimate_stays_short_over_many_turns(spark):
+    found = connected_components(spark.range(500).selectExpr("id a", "id + 1 b"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 500
+
+
 def text_rows():
     """Invented texts: copies, texts with a few words changed, a chain, short and empty ones."""
     rng = np.random.default_rng(9)
