@@ -75,13 +75,21 @@ def coverage(stream: DataFrame, batch: DataFrame) -> DataFrame:
         F.count_if(F.col("_stream") & F.col("_batch")).alias("shared_entities"))
 
 
+def _window_end(records: DataFrame) -> Column:
+    """The end of each record's window, from the typed ``window`` where there is one, else from its label.
+
+    Spark filters by window before it aggregates, so on events. A label would be written and read for each of them.
+    """
+    return F.col("window.end") if "window" in records.columns else window_end(F.col("computed_at"))
+
+
 def corrections(batch: DataFrame, state: DataFrame, closed_by: Column) -> DataFrame:
     """Newest closed batch value of each feature that the serving state lacks, trails or contradicts.
 
-    ``batch`` are feature records; a window is closed when it ends at or before
-    ``closed_by``. State of a newer window than the batch has is left alone.
+    ``batch`` are feature records, best with their typed ``window``; a window is closed when it
+    ends at or before ``closed_by``. State of a newer window than the batch has is left alone.
     """
-    closed = batch.where(window_end(F.col("computed_at")) <= closed_by)
+    closed = batch.where(_window_end(batch) <= closed_by)
     truth = closed.groupBy("entity_id", "feature_name").agg(
         F.max("computed_at").alias("computed_at"), F.max_by("feature_value", "computed_at").alias("feature_value"))
     served = state.select("entity_id", "feature_name", F.lit(True).alias("_served"),

@@ -137,7 +137,7 @@ def run_repair(spark: SparkSession, interactions: str, changelog: str, feature_l
     events, _ = decode_once(spark, interactions, work or new_work_dir(spark, "repair"))
     cl = decode.decode_changelog(read_log(spark, changelog), distinct=False)
     state = store.latest_state(decode.decode_feature_log(read_log(spark, feature_log), distinct=False))
-    found = audit_ops.corrections(feat.to_records(batch_feature_values(events, cl)), state, closed_by(events))
+    found = audit_ops.corrections(feat.labelled(batch_feature_values(events, cl)), state, closed_by(events))
     found.write.mode("overwrite").parquet(f"{output}/corrections")
     written = spark.read.parquet(f"{output}/corrections")
     encode_feature_records(written).write.mode("overwrite").parquet(f"{output}/messages")

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from featurelane.operators import audit, monitor, store
+from featurelane.operators import features as feat
 from featurelane.plans import batch, jobs
 
 from .conftest import data_dir, spark_rows
@@ -88,3 +89,22 @@ def test_repair_needs_no_second_run(spark, tmp_path):
         F.lit("2999-01-01").cast("timestamp").alias("timestamp"), "key", "value")
     spark.read.parquet(log).select(*messages.columns).unionByName(messages).write.parquet(f"{tmp_path}/log")
     assert jobs.run_repair(spark, *inputs, f"{tmp_path}/log", f"{tmp_path}/second").count() == 0
+
+
+def _plan(df):
+    """The optimized plan as text; reading an instant from text shows as ``gettimestamp``."""
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _values(spark):
+    """Unlabelled feature values, straight from events."""
+    events = spark.createDataFrame([("a", "c", "view", 1, ts("2024-01-01 10:00:00"))],
+                                   "user_id string, content_id string, event_type string, dwell_time_ms int, row_time timestamp")
+    return feat.feature_values(events, events.withColumn("category", F.lit("x")))
+
+
+def test_corrections_read_no_label_of_typed_windows(spark):
+    state = spark.createDataFrame([], RECORD)
+    found = audit.corrections(feat.labelled(_values(spark)), state, F.lit(ts("2024-01-01 12:00:00")))
+    assert "gettimestamp" not in _plan(found)
+    assert found.count() == 4
