@@ -105,12 +105,11 @@ def corrections(batch: DataFrame, state: DataFrame, closed_by: Column) -> DataFr
 def merged_history(batch: DataFrame, stream: DataFrame, cutoff: Column) -> DataFrame:
     """Batch records of windows ending by ``cutoff`` and streamed records of later ones.
 
-    Streamed records whose label names no window are left out.
+    Streamed records whose label names no window are left out. Batch records best keep their typed ``window``.
     """
-    end = window_end(F.col("computed_at"))
     columns = [*KEYS, "feature_value"]
-    return (batch.where(end <= cutoff).select(*columns, F.lit("batch").alias("source"))
-            .unionByName(stream.where(end > cutoff).select(*columns, F.lit("stream").alias("source"))))
+    return (batch.where(_window_end(batch) <= cutoff).select(*columns, F.lit("batch").alias("source"))
+            .unionByName(stream.where(_window_end(stream) > cutoff).select(*columns, F.lit("stream").alias("source"))))
 
 
 def causes(kept_full: DataFrame, affinity_as_of: DataFrame, closed_by: Column) -> DataFrame:

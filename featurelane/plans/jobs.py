@@ -121,7 +121,7 @@ def run_merge(spark: SparkSession, interactions: str, changelog: str, feature_lo
     events, _ = decode_once(spark, interactions, work or new_work_dir(spark, "merge"))
     cl = decode.decode_changelog(read_log(spark, changelog), distinct=False)
     stream = store.last_write_per_window(decode.decode_feature_log(read_log(spark, feature_log), distinct=False))
-    merged = audit_ops.merged_history(feat.to_records(batch_feature_values(events, cl)), stream,
+    merged = audit_ops.merged_history(feat.labelled(batch_feature_values(events, cl)), stream,
                                       F.lit(cutoff).cast("timestamp"))
     merged.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)

@@ -108,3 +108,10 @@ def test_corrections_read_no_label_of_typed_windows(spark):
     found = audit.corrections(feat.labelled(_values(spark)), state, F.lit(ts("2024-01-01 12:00:00")))
     assert "gettimestamp" not in _plan(found)
     assert found.count() == 4
+
+
+def test_merged_history_reads_no_label_of_typed_windows(spark):
+    records = feat.labelled(_values(spark))
+    merged = audit.merged_history(records, records, F.lit(ts("2024-01-01 10:10:00")))
+    assert "gettimestamp" not in _plan(merged)
+    assert merged.groupBy("source").count().collect() and merged.count() == 6
