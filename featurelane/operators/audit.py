@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelane.functions.numbers import read_number
-from featurelane.functions.time import window_end
+from featurelane.functions.time import window_end, window_label
 from featurelane.operators.features import AFFINITY_PREFIX
 
 KEYS = ["entity_id", "feature_name", "computed_at"]
@@ -116,20 +116,24 @@ def causes(kept_full: DataFrame, affinity_as_of: DataFrame, closed_by: Column) -
     """Why streamed and batch values of a window part, with the value under each reading.
 
     ``kept_full`` has every window from all events and from those a stream counts;
-    ``affinity_as_of`` are affinity records by the category at each event's time. Rows
+    ``affinity_as_of`` are affinity records by the category at each event's time. Both best
+    have their typed ``window``: labels are then only written for the rows that stay. Rows
     without any cause are left out.
     """
-    full = kept_full.select(*KEYS, F.lit(True).alias("_batch"), "kept", F.col("full_value").alias("batch_value"),
-                            F.when(F.col("kept"), F.col("kept_value")).alias("kept_value"))
-    then = affinity_as_of.select(*KEYS, F.lit(True).alias("_then"), F.col("feature_value").alias("_then_value"))
-    both = full.join(then, KEYS, "full_outer")
+    keys = ["entity_id", "feature_name", "_end"]
+    full = kept_full.withColumn("_end", _window_end(kept_full)).select(
+        *keys, F.lit(True).alias("_batch"), "kept", F.col("full_value").alias("batch_value"),
+        F.when(F.col("kept"), F.col("kept_value")).alias("kept_value"))
+    then = affinity_as_of.withColumn("_end", _window_end(affinity_as_of)).select(
+        *keys, F.lit(True).alias("_then"), F.col("feature_value").alias("_then_value"))
+    both = full.join(then, keys, "full_outer")
     in_batch, in_then = F.col("_batch").isNotNull(), F.col("_then").isNotNull()
     affinity = F.col("feature_name").startswith(AFFINITY_PREFIX)
     changed = affinity & ((in_batch != in_then) | ~F.col("batch_value").eqNullSafe(F.col("_then_value")))
     dropped = in_batch & (~F.col("kept") | ~F.col("batch_value").eqNullSafe(F.col("kept_value")))
     return both.select(
-        *KEYS, "batch_value", "kept_value",
+        "entity_id", "feature_name", window_label(F.col("_end")).alias("computed_at"), "batch_value", "kept_value",
         F.when(affinity, F.col("_then_value")).otherwise(F.col("batch_value")).alias("as_of_value"),
-        F.coalesce(window_end(F.col("computed_at")) > closed_by, F.lit(False)).alias("window_open"),
+        F.coalesce(F.col("_end") > closed_by, F.lit(False)).alias("window_open"),
         dropped.alias("late_dropped"), changed.alias("metadata_changed"),
     ).where("window_open or late_dropped or metadata_changed")

@@ -115,3 +115,13 @@ def test_merged_history_reads_no_label_of_typed_windows(spark):
     merged = audit.merged_history(records, records, F.lit(ts("2024-01-01 10:10:00")))
     assert "gettimestamp" not in _plan(merged)
     assert merged.groupBy("source").count().collect() and merged.count() == 6
+
+
+def test_causes_read_no_label_of_typed_windows(spark):
+    records = feat.labelled(_values(spark))
+    full = records.select("*", F.lit(True).alias("kept"), F.col("feature_value").alias("kept_value"), F.col("feature_value").alias("full_value"))
+    found = audit.causes(full, records.where(F.col("feature_name") == "affinity_x"), F.lit(ts("2024-01-01 10:10:00")))
+    assert "gettimestamp" not in _plan(found)
+    assert {(r.feature_name, r.computed_at) for r in found.collect()} == {
+        ("click_rate", "2024-01-01T10:59:59Z"), ("avg_dwell_time", "2024-01-01T10:59:59Z"), ("affinity_x", "2024-01-01T10:59:59Z"),
+        ("engagement_rate", "2024-01-01T10:14:59Z")}
