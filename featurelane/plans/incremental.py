@@ -54,6 +54,15 @@ def touched_hours(events: DataFrame, changes: DataFrame, load: int) -> DataFrame
     return fresh.union(events.join(moved, "content_id", "left_semi").select("hour")).distinct()
 
 
+def in_hours(values: DataFrame, hours: DataFrame) -> DataFrame:
+    """Feature values whose window has its last second in one of ``hours``, each given by its ``start``.
+
+    Spark picks them before it aggregates, so on events: comparing instants spares writing a label for each of those.
+    """
+    last_hour = floor_time(F.col("window.end") - F.expr("INTERVAL 1 SECOND"), 3600)
+    return values.join(F.broadcast(hours.select(F.col("start").alias("_hour"))), last_hour == F.col("_hour"), "left_semi")
+
+
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Feature records added, changed or removed between two tables, with both values."""
     o = old.select(*KEYS, F.col("feature_value").alias("old_value"), F.lit(True).alias("_old"))
@@ -80,7 +89,8 @@ def run_load(spark: SparkSession, interactions: str | DataFrame, changelog: str
     needed = hours.select(F.explode(F.array("hour", hour_of(start - F.expr("INTERVAL 1 HOUR")))).alias("hour")).distinct()
     near = events.join(F.broadcast(needed), "hour", "left_semi")
     label = F.substring("computed_at", 1, 13)
-    new = feat.all_features(near, meta.enrich(near, meta.latest_published(changes))).withColumn("hour", label).join(F.broadcast(hours), "hour", "left_semi")
+    values = in_hours(feat.feature_values(near, meta.enrich(near, meta.latest_published(changes))), hours.select(start.alias("start")))
+    new = feat.to_records(values).withColumn("hour", label)
     new = new.checkpoint(eager=True)
     if load:
         old = spark.read.schema("entity_id string, feature_name string, computed_at string, feature_value string, hour string").parquet(table)

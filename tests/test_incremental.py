@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from featurelane.plans.incremental import KEYS, differences, run_load
+from pyspark.sql import functions as F
+
+from featurelane.plans.incremental import KEYS, differences, in_hours, run_load
 from featurelane.plans.jobs import run_backfill
 
 from .helpers import GOLDEN_METADATA, golden_interactions, log_df
@@ -55,3 +57,12 @@ def test_a_load_cut_off_before_its_end_can_be_repeated(spark, tmp_path, monkeypa
     assert sorted(map(repr, run_load(spark, *logs, table, state).collect())) == first
     full = run_backfill(spark, *logs, f"{tmp_path}/full")
     assert stored(spark, table) == sorted(tuple(r) for r in full.select(*KEYS, "feature_value").collect())
+
+
+def test_hours_are_picked_without_labels(spark):
+    values = spark.createDataFrame([("2024-01-01 10:05:00",), ("2024-01-01 11:00:00",), ("2024-01-01 11:05:00",)], "at string").select(
+        F.struct(F.col("at").cast("timestamp").alias("end")).alias("window"))
+    hours = spark.createDataFrame([("2024-01-01 10:00:00",)], "at string").select(F.col("at").cast("timestamp").alias("start"))
+    found = in_hours(values, hours)
+    assert "lpad" not in found._jdf.queryExecution().optimizedPlan().toString()         # labels are built with it
+    assert found.count() == 2
