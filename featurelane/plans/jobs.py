@@ -146,7 +146,9 @@ def run_repair(spark: SparkSession, interactions: str, changelog: str, feature_l
 
 def run_training_set(spark: SparkSession, interactions: str, changelog: str, output: str, work: str | None = None) -> DataFrame:
     """Write every interaction with the features that were complete when it happened, replacing ``output``."""
-    events, _ = decode_once(spark, interactions, work or new_work_dir(spark, "training_set"))
+    path = f"{work or new_work_dir(spark, 'training_set')}/decoded_interactions"
+    decode.decode_interactions(read_log(spark, interactions)).drop("log_time", "event_time").write.mode("overwrite").parquet(path)
+    events = spark.read.parquet(path)
     versions = meta.versions(decode.decode_changelog(read_log(spark, changelog)))
     training_set(events, meta.enrich_as_of(events, versions)).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)

@@ -73,3 +73,12 @@ def test_drift_equals_a_plain_comparison(spark):
     assert got == {("f", "2024-05-06"): (31, 31, values["2024-05-06"][15], None),
                    ("f", "2024-05-07"): (34, 32, values["2024-05-07"][15], distance),
                    ("f", "2024-05-09"): (31, 31, 2.0, None), ("g", "2024-05-07"): (1, 0, None, None), ("g", "2024-05-08"): (1, 1, 3.0, None)}
+
+
+def test_events_are_joined_once_for_each_kind_of_key(spark):
+    events = spark.createDataFrame([(0, 0, "a", "c", "view", 1, ts("2024-01-01 10:00:00")), (0, 1, "a", "c", "view", 1, ts("2024-01-01 11:00:00"))],
+                                   "partition int, offset long, user_id string, content_id string, event_type string, dwell_time_ms int, row_time timestamp")
+    rows = training_set(events, events.selectExpr("*", "'x' as category"))
+    # By record, content and user, and one join of the user's features among themselves.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 4
+    assert [r.category_affinity for r in rows.orderBy("offset").collect()] == [None, 1]
